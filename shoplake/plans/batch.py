@@ -144,3 +144,18 @@ def _with_source_stamp(schema: T.StructType) -> T.StructType:
         [f for f in schema.fields if f.name != "_etl_loaded_at"]
         + [T.StructField(SOURCE_STAMP, T.TimestampType()), T.StructField("_etl_loaded_at", T.TimestampType())]
     )
+
+
+# DuckDB reference SQL for the extracts.
+DAILY_SALES_EXTRACT_SQL = """
+SELECT * FROM sales_staging
+WHERE transaction_date >= TIMESTAMPTZ '2023-01-15 00:00:00+00'
+  AND transaction_date < TIMESTAMPTZ '2023-01-16 00:00:00+00'"""
+
+DAILY_CUSTOMER_EXTRACT_SQL = """
+SELECT * FROM customers_staging
+WHERE last_updated >= TIMESTAMPTZ '2023-01-15 00:00:00+00' AND last_updated < TIMESTAMPTZ '2023-01-16 00:00:00+00'"""
+
+DAILY_INVENTORY_EXTRACT_SQL = """
+SELECT * FROM inventory_staging
+WHERE last_updated >= TIMESTAMPTZ '2023-01-15 00:00:00+00' AND last_updated < TIMESTAMPTZ '2023-01-16 00:00:00+00'"""

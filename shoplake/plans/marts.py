@@ -10,7 +10,15 @@ from shoplake import schemas
 from shoplake.config import DEFAULT_AS_OF, DEFAULT_DS
 from shoplake.operators import marts
 from shoplake.operators.dedup import staged_customers, staged_inventory, staged_sales
-from shoplake.plans.common import Sources, lake_folder, write_and_read
+from shoplake.plans.common import (
+    FACT_SQL,
+    STAGED_CUSTOMERS_SQL,
+    STAGED_INVENTORY_SQL,
+    STAGED_SALES_SQL,
+    Sources,
+    lake_folder,
+    write_and_read,
+)
 
 
 def build_fact(src: Sources) -> DataFrame:
@@ -184,3 +192,104 @@ def daily_summary_backfill(
             break
         ds += timedelta(days=1)
     return _read_summary(spark, path)
+
+
+# DuckDB reference SQL for the jobs above.
+FACT_SALES_SQL = f"WITH {STAGED_SALES_SQL}, {STAGED_CUSTOMERS_SQL}, {FACT_SQL} SELECT * FROM fact"
+
+DAILY_SALES_SUMMARY_SQL = f"""
+WITH {STAGED_SALES_SQL}, {STAGED_CUSTOMERS_SQL}, {FACT_SQL}
+SELECT store_id, CAST(timezone('UTC', transaction_date) AS DATE) AS sale_date,
+       sum(total_amount) AS daily_revenue,
+       count(DISTINCT transaction_id) AS transaction_count,
+       count(DISTINCT customer_id) AS customer_count,
+       CAST(sum(total_amount) AS DOUBLE) / count(total_amount) AS avg_basket_size
+FROM fact GROUP BY 1, 2"""
+
+CUSTOMER_PROFILE_SQL = f"""
+WITH {STAGED_SALES_SQL}, {STAGED_CUSTOMERS_SQL},
+per AS (
+  SELECT customer_id, count(DISTINCT transaction_id) AS n, sum(total_amount) AS spend,
+         max(transaction_date) AS last_ts
+  FROM staged_sales WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT c.customer_id, c.first_name, c.last_name, c.email, c.loyalty_tier, c.registration_date,
+       coalesce(per.n, 0) AS total_transactions, per.spend AS lifetime_spend,
+       per.last_ts AS last_purchase_date,
+       CAST(DATE '2023-02-01' - CAST(timezone('UTC', per.last_ts) AS DATE) AS INTEGER) AS days_since_last_purchase
+FROM staged_customers c LEFT JOIN per ON c.customer_id = per.customer_id"""
+
+DIM_STORE_INVENTORY_SQL = f"""
+WITH {STAGED_INVENTORY_SQL}
+SELECT i.inventory_id, i.product_id, i.store_id, i.quantity AS current_quantity, i.min_stock_level,
+       i.max_stock_level, p.product_name, p.product_category, p.unit_cost, p.unit_price, s.store_name,
+       s.region,
+       CASE WHEN i.quantity <= i.min_stock_level THEN 'Restock Required'
+            WHEN i.quantity < 1.5 * i.min_stock_level THEN 'Low Stock'
+            WHEN i.quantity > 0.9 * i.max_stock_level THEN 'Overstocked'
+            ELSE 'Healthy' END AS inventory_status,
+       i.last_updated
+FROM staged_inventory i JOIN products p ON i.product_id = p.product_id JOIN stores s ON i.store_id = s.store_id"""
+
+_DASHBOARD_SELECT = """
+SELECT date_trunc('hour', timezone('UTC', s.transaction_date)) AS sale_hour, s.store_id, st.store_name,
+       st.region, p.product_category,
+       count(DISTINCT s.transaction_id) AS transactions, sum(s.quantity) AS units_sold,
+       sum(s.total_amount) AS revenue,
+       CAST(sum(s.total_amount) AS DOUBLE) / count(s.total_amount) AS avg_transaction_value
+FROM sales_staging s JOIN stores st ON s.store_id = st.store_id JOIN products p ON s.product_id = p.product_id
+"""
+
+HOURLY_SALES_DASHBOARD_SQL = _DASHBOARD_SELECT + """
+WHERE s.transaction_date >= TIMESTAMPTZ '2023-01-31 00:00:00+00'
+GROUP BY ALL"""
+
+ALL_HOURS_DASHBOARD_SQL = _DASHBOARD_SELECT + """
+WHERE s.transaction_date IS NOT NULL
+GROUP BY ALL"""
+
+PRODUCT_METRICS_SQL = f"""
+WITH {STAGED_SALES_SQL}, {STAGED_CUSTOMERS_SQL}, {FACT_SQL},
+per AS (
+  SELECT product_id, count(DISTINCT transaction_id) AS transactions, sum(quantity) AS units_sold,
+         sum(total_amount) AS revenue, sum(gross_profit) AS gross_profit, max(transaction_date) AS last_sale_date
+  FROM fact GROUP BY 1)
+SELECT p.product_id, p.product_name, p.product_category, coalesce(per.transactions, 0) AS transactions,
+       per.units_sold, per.revenue, per.gross_profit, per.last_sale_date
+FROM products p LEFT JOIN per ON p.product_id = per.product_id"""
+
+FACT_RECONCILIATION_SQL = f"""
+WITH {STAGED_SALES_SQL}
+SELECT transaction_id, store_id, product_id, total_amount,
+       list_filter([
+         CASE WHEN store_id IS NULL OR store_id NOT IN (SELECT store_id FROM stores WHERE store_id IS NOT NULL)
+              THEN 'unknown_store' END,
+         CASE WHEN product_id IS NULL OR product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)
+              THEN 'unknown_product' END], lambda x: x IS NOT NULL) AS reasons
+FROM staged_sales
+WHERE store_id IS NULL OR store_id NOT IN (SELECT store_id FROM stores WHERE store_id IS NOT NULL)
+   OR product_id IS NULL OR product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)"""
+
+_DAY_FIGURES_SQL = f"""
+WITH {STAGED_SALES_SQL}, {STAGED_CUSTOMERS_SQL}, {FACT_SQL},
+src AS (
+  SELECT store_id, CAST(timezone('UTC', transaction_date) AS DATE) AS sale_date,
+         sum(total_amount) AS daily_revenue, count(DISTINCT transaction_id) AS transaction_count,
+         count(DISTINCT customer_id) AS customer_count,
+         CAST(sum(total_amount) AS DOUBLE) / count(total_amount) AS avg_basket_size
+  FROM fact WHERE transaction_date IS NOT NULL GROUP BY 1, 2)"""
+
+DAILY_SUMMARY_MERGE_SQL = _DAY_FIGURES_SQL + """,
+day AS (SELECT * FROM src WHERE sale_date = DATE '2023-01-15'),
+tgt AS (SELECT DISTINCT * FROM store_day_summary)
+SELECT t.* FROM tgt t WHERE NOT EXISTS (
+  SELECT 1 FROM day d WHERE d.store_id = t.store_id AND d.sale_date = t.sale_date)
+UNION ALL
+SELECT *, TIMESTAMPTZ '2023-02-01 00:00:00+00' AS last_updated FROM day"""
+
+DAILY_SUMMARY_BACKFILL_SQL = _DAY_FIGURES_SQL + """,
+jan AS (SELECT * FROM src WHERE sale_date BETWEEN DATE '2023-01-01' AND DATE '2023-01-31'),
+tgt AS (SELECT DISTINCT * FROM store_day_summary)
+SELECT t.* FROM tgt t WHERE NOT EXISTS (
+  SELECT 1 FROM jan d WHERE d.store_id = t.store_id AND d.sale_date = t.sale_date)
+UNION ALL
+SELECT *, CAST(sale_date AS TIMESTAMP) + INTERVAL 26 HOUR AS last_updated FROM jan"""

@@ -167,3 +167,18 @@ def schema_evolution_read(spark: SparkSession, folder: str) -> DataFrame:
             raise TypeError(f"column {f.name} is {have.simpleString()} in the files, expected {f.dataType.simpleString()}")
     return spark.read.schema(schema).parquet(folder).select(*jobs.LANDED_COLUMNS)
 
+
+
+# DuckDB reference SQL for the jobs above.
+MESSAGE_DEDUP_SQL = "SELECT DISTINCT * FROM sales_messages"
+
+CDC_ROUTE_SQL = """
+SELECT * FROM sales_messages WHERE topic IN ('shopdb.retail.sales', 'shopdb.retail.inventory')"""
+
+CDC_SCHEMA_CHANGES_SQL = """
+SELECT partition, "offset", json_extract_string(value, '$.payload.source.server') AS source_server,
+       json_extract_string(value, '$.payload.databaseName') AS database_name,
+       json_extract_string(value, '$.payload.ddl') AS ddl,
+       make_timestamp(CAST(json_extract(value, '$.payload.ts_ms') AS BIGINT) * 1000) AS event_time
+FROM (SELECT DISTINCT * FROM sales_messages)
+WHERE topic = 'shopdb.schema_history' AND json_valid(value)"""

@@ -10,7 +10,14 @@ from shoplake import schemas
 from shoplake.config import DEFAULT_AS_OF
 from shoplake.operators import marts, quality
 from shoplake.operators.dedup import staged_inventory, staged_sales
-from shoplake.plans.common import Sources, lake_folder
+from shoplake.plans.common import (
+    FACT_SQL,
+    STAGED_CUSTOMERS_SQL,
+    STAGED_INVENTORY_SQL,
+    STAGED_SALES_SQL,
+    Sources,
+    lake_folder,
+)
 from shoplake.plans.marts import build_fact
 
 
@@ -107,3 +114,103 @@ def dq_daily_monitor(spark: SparkSession, source_dir: str, lake_dir: str | None
     figures = quality.daily_monitor(src.sales_staging, src.stores)
     figures.withColumn("checked_at", F.current_timestamp()).write.mode("append").parquet(path)
     return spark.read.parquet(path).select(*figures.columns)
+
+
+# DuckDB reference SQL for the jobs above.
+DQ_UNIQUE_SQL = """
+SELECT transaction_id AS value, count(*) AS n FROM sales_staging
+WHERE transaction_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1"""
+
+DQ_NOT_NULL_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, * FROM sales_staging WHERE {c} IS NULL"
+    for c in ("transaction_id", "store_id", "total_amount", "transaction_date")
+)
+
+DQ_RELATIONSHIPS_SQL = f"""
+WITH {STAGED_SALES_SQL}
+SELECT 'store_id' AS column_name, transaction_id, CAST(store_id AS VARCHAR) AS value FROM staged_sales
+WHERE store_id IS NOT NULL AND store_id NOT IN (SELECT store_id FROM stores WHERE store_id IS NOT NULL)
+UNION ALL
+SELECT 'customer_id', transaction_id, customer_id FROM staged_sales
+WHERE customer_id IS NOT NULL
+  AND customer_id NOT IN (SELECT customer_id FROM customers_staging WHERE customer_id IS NOT NULL)"""
+
+_MODELS_SQL = f"""
+WITH {STAGED_SALES_SQL}, {STAGED_CUSTOMERS_SQL}, {STAGED_INVENTORY_SQL}, {FACT_SQL},
+dim AS (
+  SELECT i.inventory_id, i.quantity AS current_quantity
+  FROM staged_inventory i JOIN products p ON i.product_id = p.product_id JOIN stores s ON i.store_id = s.store_id)"""
+
+DQ_NUMERIC_RANGE_SQL = _MODELS_SQL + """
+SELECT 'stg_sales' AS model, 'total_amount' AS column_name, transaction_id AS key_value,
+       CAST(total_amount AS DECIMAL(22,2)) AS value
+FROM staged_sales WHERE total_amount <= 0
+UNION ALL
+SELECT 'fact_sales', 'gross_profit', transaction_id, CAST(gross_profit AS DECIMAL(22,2))
+FROM fact WHERE gross_profit < -1000
+UNION ALL
+SELECT 'dim_store_inventory', 'current_quantity', inventory_id, CAST(current_quantity AS DECIMAL(22,2))
+FROM dim WHERE current_quantity < 0"""
+
+DQ_TIMESTAMP_RANGE_SQL = f"""
+WITH {STAGED_SALES_SQL}
+SELECT transaction_id, transaction_date FROM staged_sales
+WHERE transaction_date < TIMESTAMPTZ '2020-01-01 00:00:00+00'
+   OR transaction_date > TIMESTAMPTZ '2023-02-01 00:00:00+00'"""
+
+DQ_SUITE_SQL = _MODELS_SQL + """,
+counts AS (
+  SELECT 'stg_sales' AS model, 'transaction_id' AS column_name, 'unique' AS rule,
+         (SELECT count(*) FROM (SELECT transaction_id FROM staged_sales WHERE transaction_id IS NOT NULL
+                                GROUP BY 1 HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'stg_sales', 'transaction_id', 'not_null', count_if(transaction_id IS NULL) FROM staged_sales
+  UNION ALL SELECT 'stg_sales', 'store_id', 'not_null', count_if(store_id IS NULL) FROM staged_sales
+  UNION ALL SELECT 'stg_sales', 'store_id', 'relationships',
+    count_if(store_id IS NOT NULL AND store_id NOT IN (SELECT store_id FROM stores WHERE store_id IS NOT NULL))
+    FROM staged_sales
+  UNION ALL SELECT 'stg_sales', 'customer_id', 'relationships',
+    count_if(customer_id IS NOT NULL AND customer_id NOT IN
+             (SELECT customer_id FROM customers_staging WHERE customer_id IS NOT NULL))
+    FROM staged_sales
+  UNION ALL SELECT 'stg_sales', 'total_amount', 'not_null', count_if(total_amount IS NULL) FROM staged_sales
+  UNION ALL SELECT 'stg_sales', 'total_amount', 'range', count_if(total_amount <= 0) FROM staged_sales
+  UNION ALL SELECT 'stg_sales', 'transaction_date', 'not_null', count_if(transaction_date IS NULL) FROM staged_sales
+  UNION ALL SELECT 'stg_sales', 'transaction_date', 'range',
+    count_if(transaction_date < TIMESTAMPTZ '2020-01-01 00:00:00+00'
+             OR transaction_date > TIMESTAMPTZ '2023-02-01 00:00:00+00') FROM staged_sales
+  UNION ALL SELECT 'fact_sales', 'transaction_id', 'unique',
+    (SELECT count(*) FROM (SELECT transaction_id FROM fact WHERE transaction_id IS NOT NULL
+                           GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'fact_sales', 'transaction_id', 'not_null', count_if(transaction_id IS NULL) FROM fact
+  UNION ALL SELECT 'fact_sales', 'gross_profit', 'range', count_if(gross_profit < -1000) FROM fact
+  UNION ALL SELECT 'fact_sales', 'transaction_date', 'not_null', count_if(transaction_date IS NULL) FROM fact
+  UNION ALL SELECT 'dim_store_inventory', 'inventory_id', 'unique',
+    (SELECT count(*) FROM (SELECT inventory_id FROM dim WHERE inventory_id IS NOT NULL
+                           GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'dim_store_inventory', 'inventory_id', 'not_null', count_if(inventory_id IS NULL) FROM dim
+  UNION ALL SELECT 'dim_store_inventory', 'current_quantity', 'not_null', count_if(current_quantity IS NULL) FROM dim
+  UNION ALL SELECT 'dim_store_inventory', 'current_quantity', 'range', count_if(current_quantity < 0) FROM dim)
+SELECT model, column_name, rule, failures, failures = 0 AS passed FROM counts"""
+
+DQ_NOT_NEGATIVE_SQL = " UNION ALL ".join(
+    f"SELECT inventory_id, last_updated, _etl_loaded_at, '{c}' AS column_name, {c} AS value "
+    f"FROM inventory_staging WHERE {c} < 0"
+    for c in ("quantity", "min_stock_level", "max_stock_level")
+)
+
+DQ_SALES_INTEGRITY_SQL = f"""
+WITH {STAGED_SALES_SQL}
+SELECT transaction_id, quantity, unit_price, total_amount, quantity * unit_price AS expected_amount
+FROM staged_sales
+WHERE quantity IS NOT NULL AND unit_price IS NOT NULL AND total_amount IS NOT NULL
+  AND total_amount <> quantity * unit_price"""
+
+DQ_DAILY_MONITOR_SQL = """
+SELECT CAST(timezone('UTC', transaction_date) AS DATE) AS day, count(*) AS row_count,
+       count_if(transaction_id IS NULL) AS null_key,
+       count_if(store_id IS NOT NULL AND store_id NOT IN (SELECT store_id FROM stores WHERE store_id IS NOT NULL))
+         AS unknown_store,
+       count_if(total_amount IS NULL OR total_amount <= 0) AS bad_amount,
+       count_if(quantity IS NOT NULL AND unit_price IS NOT NULL AND total_amount IS NOT NULL
+                AND total_amount <> quantity * unit_price) AS bad_integrity
+FROM sales_staging GROUP BY 1"""
