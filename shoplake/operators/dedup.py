@@ -44,18 +44,14 @@ def staged_sales(sales_landing: DataFrame) -> DataFrame:
     return latest_per_key(df, "transaction_id", ["_etl_loaded_at"])
 
 
-def staged_customers(customers_landing: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def staged_customers(customers_landing: DataFrame) -> DataFrame:
     """Latest landed row per customer_id by load stamp, then change time.
 
-    `columns` narrows the result (the key is always kept) so callers that need
-    one attribute do not shuffle whole customer rows.
+    Whole rows take part in the choice, so every model that reads staged
+    customers (the fact's tier, profiles, the staged table) agrees on the
+    winner even when two versions share both stamps.
     """
     df = schemas.conform(customers_landing, schemas.CUSTOMERS_LANDING)
-    if columns is not None:
-        keep = ["customer_id", "_etl_loaded_at", "last_updated"] + [
-            c for c in columns if c not in ("customer_id", "_etl_loaded_at", "last_updated")
-        ]
-        df = df.select(*keep)
     return latest_per_key(df, "customer_id", ["_etl_loaded_at", "last_updated"])
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from shoplake import schemas
 from shoplake.functions.columns import day_range, gross_profit, inventory_status, mean_as_double
@@ -77,14 +77,16 @@ def day_summary(fact: DataFrame, ds: date) -> DataFrame:
     return daily_summary(fact.where(day_range("transaction_date", ds)))
 
 
-def merge_summary(target: DataFrame, source: DataFrame, as_of: datetime) -> DataFrame:
+def merge_summary(target: DataFrame, source: DataFrame, as_of: datetime | Column) -> DataFrame:
     """Upsert source rows into the summary on (store_id, sale_date).
 
-    Source rows replace or add target rows and are stamped with `as_of`;
-    target rows without a source row are returned unchanged.
+    Source rows replace or add target rows and are stamped with `as_of` (a
+    time, or a column computing each row's stamp); target rows without a
+    source row are returned unchanged.
     """
     keys = ["store_id", "sale_date"]
-    stamped = source.withColumn("last_updated", F.lit(as_of).cast("timestamp"))
+    stamp = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
+    stamped = source.withColumn("last_updated", stamp)
     kept = target.join(source.select(*keys), keys, "left_anti")
     return schemas.conform(kept, schemas.DAILY_SUMMARY).unionByName(
         schemas.conform(stamped, schemas.DAILY_SUMMARY)

@@ -117,7 +117,7 @@ def daily_batch_run(
     dim.write.mode("overwrite").parquet(f"{root}/marts/dim_store_inventory")
 
     fact_path = f"{root}/marts/fact_sales"
-    fact_new = marts.fact_sales(stg_sales, products, stores, staged_customers(stg_cust_full, ["loyalty_tier"]))
+    fact_new = marts.fact_sales(stg_sales, products, stores, staged_customers(stg_cust_full))
     fact_target = _read_or_none(spark, fact_path)
     mark = high_water_mark(fact_target, "transaction_date")
     fresh = fact_new.where(newer_than("transaction_date", mark) & F.col("transaction_date").isNotNull())
@@ -159,3 +159,30 @@ WHERE last_updated >= TIMESTAMPTZ '2023-01-15 00:00:00+00' AND last_updated < TI
 DAILY_INVENTORY_EXTRACT_SQL = """
 SELECT * FROM inventory_staging
 WHERE last_updated >= TIMESTAMPTZ '2023-01-15 00:00:00+00' AND last_updated < TIMESTAMPTZ '2023-01-16 00:00:00+00'"""
+
+_DAY_STAGED_SQL = """
+day_sales AS (
+  SELECT * FROM sales_staging
+  WHERE transaction_date >= TIMESTAMPTZ '2023-01-15 00:00:00+00' AND transaction_date < TIMESTAMPTZ '2023-01-16 00:00:00+00'),
+staged AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY _etl_loaded_at DESC, store_id DESC NULLS LAST,
+      product_id DESC NULLS LAST, customer_id DESC NULLS LAST, quantity DESC NULLS LAST, unit_price DESC NULLS LAST,
+      total_amount DESC NULLS LAST, transaction_date DESC NULLS LAST, payment_method DESC NULLS LAST) AS rn
+    FROM day_sales WHERE transaction_id IS NOT NULL) WHERE rn = 1
+  UNION ALL SELECT DISTINCT * FROM day_sales WHERE transaction_id IS NULL),
+fact AS (
+  SELECT s.* FROM staged s JOIN products p ON s.product_id = p.product_id JOIN stores st ON s.store_id = st.store_id)"""
+
+DAILY_BATCH_RUN_SQL = f"""
+WITH {_DAY_STAGED_SQL},
+day AS (
+  SELECT store_id, CAST(timezone('UTC', transaction_date) AS DATE) AS sale_date, sum(total_amount) AS daily_revenue,
+         count(DISTINCT transaction_id) AS transaction_count, count(DISTINCT customer_id) AS customer_count,
+         CAST(sum(total_amount) AS DOUBLE) / count(total_amount) AS avg_basket_size
+  FROM fact GROUP BY 1, 2),
+tgt AS (SELECT DISTINCT * FROM store_day_summary)
+SELECT t.* FROM tgt t WHERE NOT EXISTS (
+  SELECT 1 FROM day d WHERE d.store_id = t.store_id AND d.sale_date = t.sale_date)
+UNION ALL
+SELECT *, TIMESTAMPTZ '2023-02-01 00:00:00+00' AS last_updated FROM day"""

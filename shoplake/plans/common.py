@@ -57,20 +57,26 @@ staged_sales AS (
   SELECT DISTINCT * FROM sales_staging WHERE transaction_id IS NULL
 )"""
 
-STAGED_CUSTOMERS_SQL = """
+_CUSTOMER_REST = (
+    "first_name, last_name, email, phone, address, city, state, zip_code, registration_date, loyalty_tier"
+)
+
+STAGED_CUSTOMERS_SQL = f"""
 staged_customers AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
-      PARTITION BY customer_id ORDER BY _etl_loaded_at DESC NULLS LAST, last_updated DESC NULLS LAST) AS rn
+      PARTITION BY customer_id ORDER BY _etl_loaded_at DESC NULLS LAST, last_updated DESC NULLS LAST,
+      {_desc(_CUSTOMER_REST)}) AS rn
     FROM customers_staging WHERE customer_id IS NOT NULL)
   WHERE rn = 1
 )"""
 
-STAGED_INVENTORY_SQL = """
+STAGED_INVENTORY_SQL = f"""
 staged_inventory AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
-      PARTITION BY inventory_id ORDER BY _etl_loaded_at DESC NULLS LAST, last_updated DESC NULLS LAST) AS rn
+      PARTITION BY inventory_id ORDER BY _etl_loaded_at DESC NULLS LAST, last_updated DESC NULLS LAST,
+      {_desc("product_id, store_id, quantity, min_stock_level, max_stock_level")}) AS rn
     FROM inventory_staging WHERE inventory_id IS NOT NULL)
   WHERE rn = 1
 )"""

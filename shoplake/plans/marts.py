@@ -27,7 +27,7 @@ def build_fact(src: Sources) -> DataFrame:
         staged_sales(src.sales_staging),
         src.products,
         src.stores,
-        staged_customers(src.customers_staging, ["loyalty_tier"]),
+        staged_customers(src.customers_staging),
     )
 
 
@@ -120,17 +120,31 @@ def _read_summary(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.DAILY_SUMMARY).parquet(path).select(*schemas.DAILY_SUMMARY.fieldNames())
 
 
-def merge_day_into(spark: SparkSession, path: str, source: DataFrame, ds: date, as_of: datetime) -> None:
-    """Upsert one date's source rows into the summary table at `path`.
+def merge_days_into(
+    spark: SparkSession, path: str, source: DataFrame, stamps: dict[date, datetime]
+) -> None:
+    """Upsert the source rows of the given dates into the summary at `path`.
 
-    Only the `sale_date=ds` folder is read and rewritten (partition pruning
-    and dynamic partition overwrite); other dates are not touched.
+    Each date is stamped with its own run time. Only those dates' `sale_date=`
+    folders are read (partition pruning) and rewritten (dynamic partition
+    overwrite); other dates are not touched. Dates are disjoint partitions,
+    so merging several in one job equals merging them one after another.
     """
-    target = _read_summary(spark, path).where(F.col("sale_date") == F.lit(ds))
-    merged = marts.merge_summary(target, source.where(F.col("sale_date") == F.lit(ds)), as_of)
-    merged.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(
-        "sale_date"
-    ).parquet(path)
+    days = list(stamps)
+    target = _read_summary(spark, path).where(F.col("sale_date").isin(days))
+    src = source.where(F.col("sale_date").isin(days))
+    stamp = F.lit(None).cast("timestamp")
+    for d, ts in stamps.items():
+        stamp = F.when(F.col("sale_date") == F.lit(d), F.lit(ts).cast("timestamp")).otherwise(stamp)
+    merged = marts.merge_summary(target, src, stamp)
+    merged.repartition("sale_date").write.option("partitionOverwriteMode", "dynamic").mode(
+        "overwrite"
+    ).partitionBy("sale_date").parquet(path)
+
+
+def merge_day_into(spark: SparkSession, path: str, source: DataFrame, ds: date, as_of: datetime) -> None:
+    """Upsert one date's source rows into the summary table at `path`."""
+    merge_days_into(spark, path, source, {ds: as_of})
 
 
 def daily_summary_merge(
@@ -155,6 +169,7 @@ def daily_summary_backfill(
     lake_dir: str | None = None,
     first: date = date(2023, 1, 1),
     last: date = date(2023, 1, 31),
+    days_per_job: int = 31,
     stop_after: date | None = None,
 ) -> DataFrame:
     """Merge the daily summary for each date from `first` to `last`, in order.
@@ -162,7 +177,9 @@ def daily_summary_backfill(
     The run for a date is stamped with the next day at 02:00. Finished dates
     are recorded in a log beside the table, so a restarted backfill skips
     them. The per-day figures are computed once for the whole range and kept
-    as a table, so each date's merge only rewrites its own folder.
+    as a table; dates are merged `days_per_job` at a time, each job rewriting
+    only its dates' folders and then logging them. Rerunning a date whose
+    merge was interrupted gives the same rows, so a restart is safe.
     """
     src = Sources(spark, source_dir)
     root = lake_folder(spark, "daily_summary_backfill", lake_dir)
@@ -182,15 +199,17 @@ def daily_summary_backfill(
         "sale_date"
     ).parquet(days_path)
     figures = spark.read.parquet(days_path)
+    todo = []
     ds = first
-    while ds <= last:
+    while ds <= last and (stop_after is None or ds <= stop_after):
         if ds not in finished:
-            as_of = datetime(ds.year, ds.month, ds.day) + timedelta(days=1, hours=2)
-            merge_day_into(spark, path, figures, ds, as_of)
-            spark.createDataFrame([(ds,)], "ds date").write.mode("append").parquet(log)
-        if stop_after is not None and ds >= stop_after:
-            break
+            todo.append(ds)
         ds += timedelta(days=1)
+    for i in range(0, len(todo), days_per_job):
+        chunk = todo[i:i + days_per_job]
+        stamps = {d: datetime(d.year, d.month, d.day) + timedelta(days=1, hours=2) for d in chunk}
+        merge_days_into(spark, path, figures, stamps)
+        spark.createDataFrame([(d,) for d in chunk], "ds date").coalesce(1).write.mode("append").parquet(log)
     return _read_summary(spark, path)
 
 

@@ -182,3 +182,128 @@ SELECT partition, "offset", json_extract_string(value, '$.payload.source.server'
        make_timestamp(CAST(json_extract(value, '$.payload.ts_ms') AS BIGINT) * 1000) AS event_time
 FROM (SELECT DISTINCT * FROM sales_messages)
 WHERE topic = 'shopdb.schema_history' AND json_valid(value)"""
+
+
+def _money_sql(b64: str) -> str:
+    """DuckDB text for decoding a base64 two's-complement decimal at scale 2."""
+    h = f"hex(from_base64({b64}))"
+    unsigned = f"CAST('0x' || {h} AS HUGEINT)"
+    signed = (
+        f"({unsigned} - CASE WHEN substr({h}, 1, 1) IN ('8','9','A','B','C','D','E','F') "
+        f"THEN CAST(pow(2, 4 * length({h})) AS HUGEINT) ELSE 0 END)"
+    )
+    return f"CAST(CAST({signed} AS DECIMAL(20,0)) * 0.01 AS DECIMAL(10,2))"
+
+
+def _after_sql(alias: str = "a") -> str:
+    return f"""
+  json_extract_string(value, '$.payload.after.transaction_id') AS {alias}_transaction_id,
+  CAST(json_extract(value, '$.payload.after.store_id') AS INTEGER) AS store_id,
+  json_extract_string(value, '$.payload.after.product_id') AS product_id,
+  json_extract_string(value, '$.payload.after.customer_id') AS customer_id,
+  CAST(json_extract(value, '$.payload.after.quantity') AS INTEGER) AS quantity,
+  {_money_sql("json_extract_string(value, '$.payload.after.unit_price')")} AS unit_price,
+  {_money_sql("json_extract_string(value, '$.payload.after.total_amount')")} AS total_amount,
+  make_timestamp(CAST(json_extract(value, '$.payload.after.transaction_date') AS BIGINT) * 1000) AS transaction_date,
+  json_extract_string(value, '$.payload.after.payment_method') AS payment_method,
+  json_extract_string(value, '$.payload.after.channel') AS channel"""
+
+
+_SALES_MSGS_SQL = """
+msgs AS (
+  SELECT *, value IS NULL AS is_tombstone, (value IS NOT NULL AND NOT json_valid(value)) AS is_malformed,
+         json_extract_string(key, '$.payload.transaction_id') AS key_id,
+         CASE WHEN json_valid(value) THEN json_extract_string(value, '$.payload.op') END AS op
+  FROM (SELECT DISTINCT * FROM sales_messages WHERE topic = 'shopdb.retail.sales'))"""
+
+CDC_UNWRAP_SQL = f"""
+WITH {_SALES_MSGS_SQL},
+img AS (SELECT *, {_after_sql()} FROM msgs WHERE NOT is_malformed AND NOT is_tombstone AND op IN ('c','r','u'))
+SELECT a_transaction_id AS transaction_id, store_id, product_id, customer_id, quantity, unit_price, total_amount,
+       transaction_date, payment_method, channel, false AS is_tombstone, partition, "offset" FROM img
+UNION ALL
+SELECT key_id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, true, partition, "offset"
+FROM msgs WHERE is_tombstone"""
+
+CDC_HOURLY_LANDING_SQL = f"""
+WITH {_SALES_MSGS_SQL},
+img AS (SELECT *, {_after_sql()} FROM msgs WHERE NOT is_malformed AND NOT is_tombstone AND op IN ('c','r','u'))
+SELECT a_transaction_id AS transaction_id, store_id, product_id, customer_id, quantity, unit_price, total_amount,
+       transaction_date, payment_method, channel,
+       strftime(transaction_date, '%Y') AS year, strftime(transaction_date, '%m') AS month,
+       strftime(transaction_date, '%d') AS day, strftime(transaction_date, '%H') AS hour
+FROM img"""
+
+CDC_APPLY_SQL = f"""
+WITH {_SALES_MSGS_SQL},
+ch AS (SELECT * FROM msgs WHERE NOT is_malformed AND key_id IS NOT NULL
+                        AND (is_tombstone OR op IN ('c','r','u','d'))),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key_id ORDER BY "offset" DESC) AS rn FROM ch)
+         WHERE rn = 1 AND NOT is_tombstone AND op <> 'd')
+SELECT {_after_sql()} FROM last"""
+
+CDC_APPLY_SQL = CDC_APPLY_SQL.replace("a_transaction_id", "transaction_id")
+
+CDC_DECODE_SQL = f"""
+WITH {_SALES_MSGS_SQL},
+env AS (
+  SELECT topic, partition, "offset", "timestamp" AS message_time, op, is_tombstone, is_malformed,
+         coalesce(key_id, a_transaction_id) AS transaction_id, store_id, product_id, customer_id, quantity,
+         unit_price, total_amount, transaction_date, payment_method, channel
+  FROM (SELECT *, {_after_sql()} FROM msgs WHERE NOT is_malformed)
+  UNION ALL
+  SELECT topic, partition, "offset", "timestamp", NULL, is_tombstone, is_malformed, key_id,
+         NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+  FROM msgs WHERE is_malformed),
+raw AS (
+  SELECT topic, partition, "offset", "timestamp" AS message_time, NULL AS op, value IS NULL AS is_tombstone,
+         (value IS NOT NULL AND NOT json_valid(value)) AS is_malformed, value
+  FROM (SELECT DISTINCT * FROM sales_messages WHERE topic = 'pos.sales.raw')),
+bare AS (
+  SELECT topic, partition, "offset", message_time, op, is_tombstone, is_malformed,
+         CASE WHEN NOT is_malformed THEN json_extract_string(value, '$.transaction_id') END AS transaction_id,
+         CASE WHEN NOT is_malformed THEN CAST(json_extract(value, '$.store_id') AS INTEGER) END AS store_id,
+         CASE WHEN NOT is_malformed THEN json_extract_string(value, '$.product_id') END AS product_id,
+         CASE WHEN NOT is_malformed THEN json_extract_string(value, '$.customer_id') END AS customer_id,
+         CASE WHEN NOT is_malformed THEN CAST(json_extract(value, '$.quantity') AS INTEGER) END AS quantity,
+         CASE WHEN NOT is_malformed THEN CAST(json_extract_string(value, '$.unit_price') AS DECIMAL(10,2)) END AS unit_price,
+         CASE WHEN NOT is_malformed THEN CAST(json_extract_string(value, '$.total_amount') AS DECIMAL(10,2)) END AS total_amount,
+         CASE WHEN NOT is_malformed THEN CAST(json_extract_string(value, '$.transaction_date') AS TIMESTAMP) END AS transaction_date,
+         CASE WHEN NOT is_malformed THEN json_extract_string(value, '$.payment_method') END AS payment_method,
+         CASE WHEN NOT is_malformed THEN json_extract_string(value, '$.channel') END AS channel
+  FROM raw)
+SELECT topic, partition, "offset", message_time, op, is_tombstone, is_malformed, transaction_id, store_id,
+       product_id, customer_id, quantity, unit_price, total_amount, transaction_date, payment_method, channel
+FROM env
+UNION ALL SELECT * FROM bare"""
+
+POS_MESSAGE_INGEST_SQL = """
+SELECT json_extract_string(value, '$.transaction_id') AS transaction_id,
+       CAST(json_extract(value, '$.store_id') AS INTEGER) AS store_id,
+       json_extract_string(value, '$.product_id') AS product_id,
+       json_extract_string(value, '$.customer_id') AS customer_id,
+       CAST(json_extract(value, '$.quantity') AS INTEGER) AS quantity,
+       CAST(json_extract_string(value, '$.unit_price') AS DECIMAL(10,2)) AS unit_price,
+       CAST(json_extract_string(value, '$.total_amount') AS DECIMAL(10,2)) AS total_amount,
+       CAST(json_extract_string(value, '$.transaction_date') AS TIMESTAMP) AS transaction_date,
+       json_extract_string(value, '$.payment_method') AS payment_method,
+       partition, "offset", "timestamp" AS message_time
+FROM (SELECT DISTINCT * FROM sales_messages WHERE topic = 'pos.sales.raw')
+WHERE value IS NOT NULL AND json_valid(value)"""
+
+INVENTORY_CDC_APPLY_SQL = """
+WITH msgs AS (
+  SELECT *, json_extract_string(key, '$.payload.inventory_id') AS key_id
+  FROM (SELECT DISTINCT * FROM sales_messages WHERE topic = 'shopdb.retail.inventory')
+  WHERE value IS NULL OR json_valid(value)),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key_id ORDER BY "offset" DESC) AS rn
+                        FROM msgs WHERE key_id IS NOT NULL)
+         WHERE rn = 1 AND value IS NOT NULL)
+SELECT key_id AS inventory_id,
+       json_extract_string(value, '$.payload.product_id') AS product_id,
+       CAST(json_extract(value, '$.payload.store_id') AS INTEGER) AS store_id,
+       CAST(json_extract(value, '$.payload.quantity') AS INTEGER) AS quantity,
+       make_timestamp(CAST(json_extract(value, '$.payload.last_updated') AS BIGINT) * 1000) AS last_updated,
+       CAST(json_extract(value, '$.payload.min_stock_level') AS INTEGER) AS min_stock_level,
+       CAST(json_extract(value, '$.payload.max_stock_level') AS INTEGER) AS max_stock_level
+FROM last"""
