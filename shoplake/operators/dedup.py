@@ -16,9 +16,10 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order_by: Sequence[s
     deterministic and exact repeats collapse. Rows whose key is NULL never
     match one another; each distinct such row is kept once.
 
-    Written as a grouped max over a struct rather than a ranking window: the
-    partial aggregate collapses a hot key on the map side before the shuffle,
-    so one key holding a large share of rows does not land whole in one task.
+    One grouped aggregation does both: keyed rows group by key, and rows with
+    a NULL key group by their whole row. It is a max over a struct rather than
+    a ranking window, so the partial aggregate collapses a hot key on the map
+    side before the shuffle and no task receives one key's rows whole.
     """
     keys = [key] if isinstance(key, str) else list(key)
     cols = df.columns
@@ -27,15 +28,13 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order_by: Sequence[s
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
-    keyed = (
-        df.where(present)
-        .groupBy(*keys)
+    whole_row = F.when(~present, F.struct(*cols))
+    return (
+        df.groupBy(*keys, whole_row.alias("_unkeyed"))
         .agg(F.max(F.struct(*ordered)).alias("_w"))
         .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in ordered])
         .select(*cols)
     )
-    unkeyed = df.where(~present).distinct()
-    return keyed.unionByName(unkeyed)
 
 
 def staged_sales(sales_landing: DataFrame) -> DataFrame:

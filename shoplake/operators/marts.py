@@ -21,18 +21,24 @@ FACT_COLUMNS = schemas.SALES_COLUMNS + [
 ]
 
 
-def attach_customer_tier(sales: DataFrame, customers: DataFrame) -> DataFrame:
+# Prefix of the stand-in join key of anonymous sales; a control character that
+# no customer id contains, so those rows can never match a customer.
+_NO_CUSTOMER = "\u0000"
+
+
+def attach_customer_tier(sales: DataFrame, customers: DataFrame, spread: int = 1024) -> DataFrame:
     """Left-join the staged customer's loyalty tier.
 
-    Anonymous sales (NULL customer_id) can never match, so they bypass the
-    join instead of hashing into one shuffle partition together.
+    Anonymous sales (NULL customer_id) never match. Joining on NULL would hash
+    all of them into one shuffle partition, so their join key is replaced by
+    a stand-in that spreads them over `spread` values and matches nothing.
     """
-    tiers = customers.select("customer_id", "loyalty_tier")
-    known = sales.where(F.col("customer_id").isNotNull()).join(tiers, "customer_id", "left")
-    anonymous = sales.where(F.col("customer_id").isNull()).withColumn(
-        "loyalty_tier", F.lit(None).cast("string")
+    stand_in = F.concat(
+        F.lit(_NO_CUSTOMER), F.pmod(F.xxhash64(*sales.columns), F.lit(spread)).cast("string")
     )
-    return known.unionByName(anonymous)
+    keyed = sales.withColumn("_customer_key", F.coalesce(F.col("customer_id"), stand_in))
+    tiers = customers.select(F.col("customer_id").alias("_customer_key"), "loyalty_tier")
+    return keyed.join(tiers, "_customer_key", "left").drop("_customer_key")
 
 
 def fact_sales(
