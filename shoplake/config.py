@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC calendar semantics, adaptive execution
 # (runtime join re-planning, skew splitting, partition coalescing) and
@@ -64,3 +64,15 @@ def day_start(ds: date) -> datetime:
 
 def next_day(ds: date) -> datetime:
     return day_start(ds) + timedelta(days=1)
+
+
+def materialize(df: DataFrame, job: str = "materialized") -> DataFrame:
+    """Write `df` as a Parquet table under the shared work root and read it back.
+
+    Cuts the lineage with one computation of `df` (a reliable RDD checkpoint
+    would compute it twice unless cached) and survives the loss of any
+    executor, since the copy lives in the shared folder.
+    """
+    path = new_run_dir(df.sparkSession, f"_tables/{job}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

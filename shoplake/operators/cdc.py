@@ -116,6 +116,28 @@ def message_flags(messages: DataFrame) -> DataFrame:
     )
 
 
+_CORRUPT = "_corrupt_value"
+
+
+def parse_value(messages: DataFrame, schema: T.StructType) -> DataFrame:
+    """Parse each value once into `_parsed` and add is_tombstone and is_malformed.
+
+    The parser records values it cannot read in a corrupt-record field; only
+    those rare rows are checked again for plain JSON validity, so a valid
+    value whose field types differ from `schema` is not called malformed.
+    """
+    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
+    parsed = F.from_json(F.col("value"), with_corrupt, {"columnNameOfCorruptRecord": _CORRUPT})
+    out = messages.withColumn("_parsed", parsed)
+    suspicious = F.col("value").isNotNull() & (
+        F.col("_parsed").isNull() | F.col(f"_parsed.{_CORRUPT}").isNotNull()
+    )
+    malformed = F.when(suspicious, ~is_valid_json("value")).otherwise(F.lit(False))
+    return out.withColumns({"is_tombstone": F.col("value").isNull(), "is_malformed": malformed}).withColumn(
+        "_parsed", F.when(~F.col("is_malformed"), F.col("_parsed"))
+    )
+
+
 def key_field(field: str) -> F.Column:
     """A field of the message key's payload."""
     return F.get_json_object(F.col("key"), f"$.payload.{field}")
@@ -143,12 +165,9 @@ def decode_sales_envelopes(messages: DataFrame) -> DataFrame:
     The key's transaction_id is kept as `key_id`; for tombstones and deletes
     it is the only identifier.
     """
-    flagged = message_flags(messages)
-    env = F.from_json(F.col("value"), _ENVELOPE)
-    parsed = flagged.select(
+    parsed = parse_value(messages, _ENVELOPE).select(
         "topic", "partition", "offset", "timestamp", "is_tombstone", "is_malformed",
-        key_field("transaction_id").alias("key_id"),
-        F.when(~F.col("is_malformed"), env).alias("_env"),
+        key_field("transaction_id").alias("key_id"), F.col("_parsed").alias("_env"),
     )
     after = F.col("_env.payload.after")
     return parsed.select(
@@ -160,11 +179,9 @@ def decode_sales_envelopes(messages: DataFrame) -> DataFrame:
 
 def decode_bare_sales(messages: DataFrame) -> DataFrame:
     """Bare producer JSON rows as typed sales columns (ISO time read as UTC)."""
-    flagged = message_flags(messages)
-    row = F.from_json(F.col("value"), _BARE_SALES_ROW)
-    parsed = flagged.select(
+    parsed = parse_value(messages, _BARE_SALES_ROW).select(
         "topic", "partition", "offset", "timestamp", "is_tombstone", "is_malformed",
-        F.when(~F.col("is_malformed"), row).alias("_r"),
+        F.col("_parsed").alias("_r"),
     )
     r = F.col("_r")
     return parsed.select(
@@ -243,10 +260,10 @@ def sales_changes(messages: DataFrame) -> DataFrame:
 
 def inventory_changes(messages: DataFrame) -> DataFrame:
     """Per inventory message: key, ordering, delete flag and the flat row."""
-    flagged = message_flags(messages.where(F.col("topic") == INVENTORY_TOPIC))
-    row = F.from_json(
-        F.col("value"), T.StructType([T.StructField("payload", _INVENTORY_ROW)])
-    )["payload"]
+    flagged = parse_value(
+        messages.where(F.col("topic") == INVENTORY_TOPIC), T.StructType([T.StructField("payload", _INVENTORY_ROW)])
+    )
+    row = F.col("_parsed.payload")
     return flagged.where(~F.col("is_malformed")).select(
         key_field("inventory_id").alias("inventory_id"),
         "partition", "offset",
@@ -300,8 +317,8 @@ SCHEMA_CHANGE_COLUMNS = ["partition", "offset", "source_server", "database_name"
 
 def schema_changes(messages: DataFrame) -> DataFrame:
     """Source DDL statements from the schema-history topic (valid JSON only)."""
-    flagged = message_flags(messages.where(F.col("topic") == SCHEMA_TOPIC))
-    p = F.from_json(F.col("value"), _SCHEMA_CHANGE)["payload"]
+    flagged = parse_value(messages.where(F.col("topic") == SCHEMA_TOPIC), _SCHEMA_CHANGE)
+    p = F.col("_parsed.payload")
     return flagged.where(~F.col("is_malformed") & ~F.col("is_tombstone")).select(
         "partition", "offset",
         p["source"]["server"].alias("source_server"),
@@ -320,9 +337,8 @@ def pos_sales(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
         "message_time", F.col("timestamp")
     )
     good = dec.where(~F.col("is_malformed") & ~F.col("is_tombstone")).select(*POS_COLUMNS)
-    bad = messages.where(F.col("topic") == RAW_SALES_TOPIC).where(
-        F.col("value").isNull() | ~is_valid_json("value")
-    )
+    flagged = parse_value(messages.where(F.col("topic") == RAW_SALES_TOPIC), _BARE_SALES_ROW)
+    bad = flagged.where(F.col("is_malformed") | F.col("is_tombstone")).select(*messages.columns)
     return good, bad
 
 

@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from shoplake import schemas
-from shoplake.config import DEFAULT_AS_OF, DEFAULT_DS
+from shoplake.config import DEFAULT_AS_OF, DEFAULT_DS, materialize
 from shoplake.operators import marts, quality
 from shoplake.operators.dedup import latest_per_key, staged_customers
 from shoplake.operators.upsert import high_water_mark, keyed_upsert, newer_than, replace_by_key
@@ -53,7 +53,7 @@ def _stage(spark, landing_path, staged_path, key, columns, tie_break):
     batch = landing.where(newer_than("_etl_loaded_at", mark))
     batch = latest_per_key(batch, key, ["_etl_loaded_at", SOURCE_STAMP, *tie_break]).select(*columns)
     merged = keyed_upsert(target, batch, key, ["_etl_loaded_at", SOURCE_STAMP])
-    merged.checkpoint(eager=True).write.mode("overwrite").parquet(staged_path)
+    materialize(merged, "stage").write.mode("overwrite").parquet(staged_path)
     return spark.read.parquet(staged_path)
 
 
@@ -122,7 +122,7 @@ def daily_batch_run(
     mark = high_water_mark(fact_target, "transaction_date")
     fresh = fact_new.where(newer_than("transaction_date", mark) & F.col("transaction_date").isNotNull())
     fact = fresh if fact_target is None else replace_by_key(fact_target, fresh, "transaction_id")
-    fact.checkpoint(eager=True).write.mode("overwrite").parquet(fact_path)
+    materialize(fact, "fact").write.mode("overwrite").parquet(fact_path)
     fact = spark.read.parquet(fact_path)
 
     merge_day_into(spark, summary_path, marts.day_summary(fact, ds), ds, as_of)

@@ -14,6 +14,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from shoplake import schemas
+from shoplake.config import materialize
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
@@ -176,7 +177,7 @@ def staging_load(
     fresh = raw.join(done, ["file_path", "file_modification_time"], "left_anti")
     stamped = fresh.withColumn("_etl_loaded_at", F.lit(loaded_at).cast("timestamp"))
     # Materialise the batch once, so the data append and the log entry agree.
-    batch = stamped.checkpoint(eager=True)
+    batch = materialize(stamped, "staging_load")
     new_files = batch.select("file_path", "file_modification_time").distinct()
     n = new_files.count()
     if n:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake import schemas
+from shoplake.config import materialize
 from shoplake.functions.columns import hour_folders
 from shoplake.operators import cdc
 
@@ -113,14 +114,14 @@ def apply_to_table(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         ch = changes(batch).withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
-        ch = ch.checkpoint(eager=True)
+        ch = materialize(ch, "change_batch")
         if ch.isEmpty():
             return
         state = _read_state(spark, state_path, ch.schema)
         if state is not None:
             hit = ch.select("_bucket").distinct()
             state = state.join(F.broadcast(hit), "_bucket", "left_semi")
-        merged = cdc.apply_changes(state, ch, key).checkpoint(eager=True)
+        merged = materialize(cdc.apply_changes(state, ch, key), "change_merge")
         (
             merged.repartition("_bucket").write.option("partitionOverwriteMode", "dynamic")
             .mode("overwrite").partitionBy("_bucket").parquet(state_path)
@@ -172,7 +173,7 @@ def live_dashboard(
     group_key = ["sale_hour", "store_id", "store_name", "region", "product_category"]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.checkpoint(eager=True)
+        changed = materialize(batch, "dashboard_batch")
         if changed.isEmpty():
             return
         days = changed.select("sale_day").distinct()
@@ -183,7 +184,7 @@ def live_dashboard(
             rows = keep.unionByName(changed)
         else:
             rows = changed
-        rows = rows.checkpoint(eager=True)
+        rows = materialize(rows, "dashboard_rows")
         (
             rows.repartition("sale_day").write.option("partitionOverwriteMode", "dynamic")
             .mode("overwrite").partitionBy("sale_day").parquet(out)
