@@ -10,6 +10,7 @@ from shoplake import schemas
 from shoplake.operators import cdc
 from shoplake.operators.dedup import staged_sales
 from shoplake.operators.marts import DASHBOARD_COLUMNS
+from shoplake.plans.common import STAGED_SALES_SQL
 from shoplake.plans.common import Sources, lake_folder
 from shoplake.streaming import jobs
 from shoplake.streaming.sources import file_stream
@@ -307,3 +308,24 @@ SELECT key_id AS inventory_id,
        CAST(json_extract(value, '$.payload.min_stock_level') AS INTEGER) AS min_stock_level,
        CAST(json_extract(value, '$.payload.max_stock_level') AS INTEGER) AS max_stock_level
 FROM last"""
+
+STREAM_BATCH_RECONCILIATION_SQL = f"""
+WITH {_SALES_MSGS_SQL},
+ch AS (SELECT * FROM msgs WHERE NOT is_malformed AND key_id IS NOT NULL
+                        AND (is_tombstone OR op IN ('c','r','u','d'))),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key_id ORDER BY "offset" DESC) AS rn FROM ch)
+         WHERE rn = 1 AND NOT is_tombstone AND op <> 'd'),
+s AS (SELECT {_after_sql()} FROM last),
+{STAGED_SALES_SQL},
+b AS (SELECT * FROM staged_sales WHERE transaction_id IS NOT NULL
+      AND (transaction_date IS NULL OR transaction_date >= TIMESTAMPTZ '2023-01-24 00:00:00+00'))
+SELECT coalesce(s.a_transaction_id, b.transaction_id) AS transaction_id,
+       CASE WHEN b.transaction_id IS NULL THEN 'stream_only'
+            WHEN s.a_transaction_id IS NULL THEN 'batch_only'
+            WHEN s.store_id IS NOT DISTINCT FROM b.store_id AND s.product_id IS NOT DISTINCT FROM b.product_id
+             AND s.customer_id IS NOT DISTINCT FROM b.customer_id AND s.quantity IS NOT DISTINCT FROM b.quantity
+             AND s.unit_price IS NOT DISTINCT FROM b.unit_price AND s.total_amount IS NOT DISTINCT FROM b.total_amount
+             AND s.transaction_date IS NOT DISTINCT FROM b.transaction_date
+             AND s.payment_method IS NOT DISTINCT FROM b.payment_method THEN 'match'
+            ELSE 'differ' END AS status
+FROM s FULL OUTER JOIN b ON s.a_transaction_id = b.transaction_id"""
