@@ -146,7 +146,7 @@ def _with_source_stamp(schema: T.StructType) -> T.StructType:
     )
 
 
-# DuckDB reference SQL for the extracts.
+# DuckDB check SQL for the extracts.
 DAILY_SALES_EXTRACT_SQL = """
 SELECT * FROM sales_staging
 WHERE transaction_date >= TIMESTAMPTZ '2023-01-15 00:00:00+00'

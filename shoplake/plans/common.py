@@ -36,7 +36,7 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     return out.select(*df.columns)
 
 
-# DuckDB reference SQL pieces over the source tables (registered as views by
+# DuckDB check SQL pieces over the source tables (registered as views by
 # name). Latest row per key by load stamp; ties broken by the remaining
 # columns in order, greatest first with NULL lowest, as `latest_per_key` does.
 _SALES_REST = "store_id, product_id, customer_id, quantity, unit_price, total_amount, transaction_date, payment_method"

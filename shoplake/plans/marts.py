@@ -213,7 +213,7 @@ def daily_summary_backfill(
     return _read_summary(spark, path)
 
 
-# DuckDB reference SQL for the jobs above.
+# DuckDB check SQL for the jobs above.
 FACT_SALES_SQL = f"WITH {STAGED_SALES_SQL}, {STAGED_CUSTOMERS_SQL}, {FACT_SQL} SELECT * FROM fact"
 
 DAILY_SALES_SUMMARY_SQL = f"""

@@ -170,7 +170,7 @@ def schema_evolution_read(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# DuckDB reference SQL for the jobs above.
+# DuckDB check SQL for the jobs above.
 MESSAGE_DEDUP_SQL = "SELECT DISTINCT * FROM sales_messages"
 
 CDC_ROUTE_SQL = """

@@ -116,7 +116,7 @@ def dq_daily_monitor(spark: SparkSession, source_dir: str, lake_dir: str | None
     return spark.read.parquet(path).select(*figures.columns)
 
 
-# DuckDB reference SQL for the jobs above.
+# DuckDB check SQL for the jobs above.
 DQ_UNIQUE_SQL = """
 SELECT transaction_id AS value, count(*) AS n FROM sales_staging
 WHERE transaction_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1"""

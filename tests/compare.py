@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference query as multisets of rows."""
+"""Comparing a Spark result with a DuckDB check query as multisets of rows."""
 
 from __future__ import annotations
 
@@ -60,6 +60,6 @@ def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     if not only_a and not only_b:
         return ""
     return (
-        f"{sum(only_a.values())} rows only in spark, {sum(only_b.values())} only in reference\n"
-        f"spark: {list(only_a)[:limit]}\nreference: {list(only_b)[:limit]}"
+        f"{sum(only_a.values())} rows only in spark, {sum(only_b.values())} only in the check query\n"
+        f"spark: {list(only_a)[:limit]}\ncheck: {list(only_b)[:limit]}"
     )
