@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shoplake.config import materialize
 from shoplake.llm.batches import slices
 
-SAMPLE = 20_000  # documents that the scorer is trained on, chosen by hash
+SAMPLE = 6_000  # documents that the scorer is trained on, chosen by hash
 WIDTH = 1 << 16  # hashed features
 BLOCK = 1 << 20  # bytes of a text measured at a time
 
@@ -114,9 +114,9 @@ def features(text: str, figures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def train(rows: list[tuple[np.ndarray, np.ndarray]], good: np.ndarray, epochs: int = 30, rate: float = 4.0) -> np.ndarray:
     """Logistic regression by gradient steps; both classes weigh the same. The last weight is the constant."""
-    place = np.concatenate([f for f, _ in rows]).astype(np.int64)
+    place = np.concatenate([f for f, _ in rows])
     value = np.concatenate([v for _, v in rows]).astype(np.float32)
-    row = np.repeat(np.arange(len(rows)), [len(f) for f, _ in rows])
+    row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(f) for f, _ in rows])
     balance = good / max(good.sum(), 1e-9) + (1 - good) / max((1 - good).sum(), 1e-9)
     weights, constant = np.zeros(WIDTH), 0.0
     for _ in range(epochs):
