@@ -46,7 +46,8 @@ def measures(text: str) -> np.ndarray:
         raw = np.frombuffer(part.encode(), np.uint8)
         kinds = np.bincount(_KIND[raw], minlength=5)
         upper = sum(map(str.isupper, words)) / len(words)
-        ids = np.unique(words, return_inverse=True)[1].astype(np.int64)
+        known: dict[str, int] = {}
+        ids = np.array([known.setdefault(w, len(known)) for w in words], np.int64)
         pairs = ids[:-1] * len(words) + ids[1:]
         bare = sum(not any(map(str.isalnum, w)) for w in words if len(w) < 4)
         marked = sum(not w.strip(".,'-\"").isalnum() for w in words)
@@ -89,6 +90,8 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200, trust:
     that weighs as much as all documents; without it labellers of different
     faults would outvote each other.
     """
+    if not len(counts):
+        return np.zeros(0), np.ones((len(LABELLERS), 2))
     cast = patterns >= 0
     good = np.where((patterns == 0).any(1), 0.1, 0.9)
     for _ in range(rounds):
