@@ -5,7 +5,9 @@ from __future__ import annotations
 import uuid
 from datetime import date, datetime, timedelta, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Settings every job relies on: UTC calendar semantics, adaptive execution
 # (runtime join re-planning, skew splitting, partition coalescing) and
@@ -54,12 +56,22 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def utc(ts: datetime) -> datetime:
-    """Read a naive datetime as UTC wall time."""
-    return ts if ts.tzinfo is None else ts.astimezone(timezone.utc).replace(tzinfo=None)
+    """Read a naive datetime as UTC. Spark takes naive ones in the driver's own time zone."""
+    return ts.replace(tzinfo=timezone.utc) if ts.tzinfo is None else ts
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """A Parquet table, or None if nothing has been written there yet."""
+    try:
+        return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def day_start(ds: date) -> datetime:
-    return datetime(ds.year, ds.month, ds.day)
+    return datetime(ds.year, ds.month, ds.day, tzinfo=timezone.utc)
 
 
 def next_day(ds: date) -> datetime:

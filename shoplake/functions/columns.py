@@ -7,13 +7,18 @@ from decimal import Decimal
 
 from pyspark.sql import Column, functions as F
 
-from shoplake.config import day_start, next_day
+from shoplake.config import day_start, next_day, utc
 
 
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def literal(value) -> Column:
+    """A value as a column; a datetime without time zone is UTC, wherever the driver runs."""
+    return F.lit(utc(value) if isinstance(value, datetime) else value)
+
+
 def day_range(ts: str | Column, ds: date) -> Column:
     """True when the timestamp falls on `ds` (UTC): a half-open range, so it
     pushes down to Parquet row-group statistics."""
@@ -46,8 +51,14 @@ def inventory_status(quantity: str | Column, min_level: str | Column, max_level:
 
 
 def is_valid_json(text: str | Column) -> Column:
-    """True when the text is well-formed JSON (NULL text is not)."""
-    return F.try_parse_json(col_of(text)).isNotNull()
+    """True when the text is one well-formed JSON value (NULL text is not).
+
+    The parser stops after a first value. As first of two array elements the
+    text must reach to the second, so anything behind its value shows.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), col_of(text), F.lit(",0]")))
+    second, third = (F.try_variant_get(pair, f"$[{i}]", "string") for i in (1, 2))
+    return F.coalesce((second == "0") & third.isNull(), F.lit(False))
 
 
 def connect_decimal(b64: str | Column, scale: int = 2, precision: int = 10) -> Column:
@@ -73,6 +84,3 @@ def hour_folders(ts: str | Column) -> list[Column]:
         F.date_format(c, "HH").alias("hour"),
     ]
 
-
-def ts_literal(ts: datetime) -> Column:
-    return F.lit(ts).cast("timestamp")

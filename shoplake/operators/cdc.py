@@ -122,8 +122,8 @@ _CORRUPT = "_corrupt_value"
 def parse_value(messages: DataFrame, schema: T.StructType) -> DataFrame:
     """Parse each value once into `_parsed` and add is_tombstone and is_malformed.
 
-    The parser records values it cannot read in a corrupt-record field; only
-    those rare rows are checked again for plain JSON validity, so a valid
+    The parser records values it cannot read in a corrupt-record field, but
+    not what follows an object it can read. Only rows with either sign are checked again for plain JSON validity, so a valid
     value whose field types differ from `schema` is not called malformed.
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
@@ -131,6 +131,7 @@ def parse_value(messages: DataFrame, schema: T.StructType) -> DataFrame:
     out = messages.withColumn("_parsed", parsed)
     suspicious = F.col("value").isNotNull() & (
         F.col("_parsed").isNull() | F.col(f"_parsed.{_CORRUPT}").isNotNull()
+        | ~F.col("value").rlike(r"\}\s*$") | F.col("value").rlike(r"\}\s*[^\s,\]\}]")
     )
     malformed = F.when(suspicious, ~is_valid_json("value")).otherwise(F.lit(False))
     return out.withColumns({"is_tombstone": F.col("value").isNull(), "is_malformed": malformed}).withColumn(
@@ -195,7 +196,7 @@ def decode_bare_sales(messages: DataFrame) -> DataFrame:
         r["quantity"].alias("quantity"),
         r["unit_price"].alias("unit_price"),
         r["total_amount"].alias("total_amount"),
-        F.to_timestamp(r["transaction_date"]).alias("transaction_date"),
+        F.try_to_timestamp(r["transaction_date"]).alias("transaction_date"),
         r["payment_method"].alias("payment_method"),
         r["channel"].alias("channel"),
     )

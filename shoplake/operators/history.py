@@ -47,21 +47,16 @@ def scd2(versions: DataFrame, key: str, tracked: Sequence[str], ts: str, stamp:
 
 
 def scd2_update(
-    history: DataFrame, new_versions: DataFrame, key: str, tracked: Sequence[str], ts: str, stamp: str
+    history: DataFrame, new_versions: DataFrame, versions: DataFrame, key: str, tracked: Sequence[str], ts: str, stamp: str
 ) -> DataFrame:
     """Apply new versions to an existing history.
 
-    Keys without new versions keep their rows as they are. For keys with new
-    versions, their history rows and the new versions are ranged again, which
-    closes the previously open row and appends the new ones; the result equals
-    a full rebuild over all versions.
+    Keys without new versions keep their rows as they are. Keys with new ones
+    are ranged again from all their `versions`, since the history no longer has
+    those that changed nothing when they came but do once a late one lies
+    before them. The result equals a full rebuild.
     """
     touched_keys = new_versions.select(key).distinct()
     untouched = history.join(touched_keys, key, "left_anti")
-    old = history.join(touched_keys, key, "left_semi").select(
-        key, F.col("valid_from").alias(ts), stamp, *tracked
-    )
-    redone = scd2(
-        old.unionByName(new_versions.select(key, ts, stamp, *tracked)), key, tracked, ts, stamp
-    )
+    redone = scd2(versions.join(touched_keys, key, "left_semi"), key, tracked, ts, stamp)
     return untouched.unionByName(redone.select(*history.columns))

@@ -13,7 +13,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, functions as F
 
 from shoplake import schemas
-from shoplake.functions.columns import day_range, gross_profit, inventory_status, mean_as_double
+from shoplake.functions.columns import day_range, gross_profit, inventory_status, literal, mean_as_double
 
 FACT_COLUMNS = schemas.SALES_COLUMNS + [
     "product_name", "product_category", "product_subcategory", "unit_cost", "gross_profit",
@@ -91,7 +91,7 @@ def merge_summary(target: DataFrame, source: DataFrame, as_of: datetime | Column
     source row are returned unchanged.
     """
     keys = ["store_id", "sale_date"]
-    stamp = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
+    stamp = as_of if isinstance(as_of, Column) else literal(as_of)
     stamped = source.withColumn("last_updated", stamp)
     kept = target.join(source.select(*keys), keys, "left_anti")
     return schemas.conform(kept, schemas.DAILY_SUMMARY).unionByName(
@@ -191,7 +191,7 @@ def hourly_dashboard(
 
 def trailing_day(sales: DataFrame, as_of: datetime) -> DataFrame:
     """Rows at or after `as_of` minus one day; later rows, future ones too, stay."""
-    return sales.where(F.col("transaction_date") >= F.lit(as_of - timedelta(days=1)))
+    return sales.where(F.col("transaction_date") >= literal(as_of - timedelta(days=1)))
 
 
 def store_sales_summary(sales: DataFrame) -> DataFrame:

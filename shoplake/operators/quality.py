@@ -14,6 +14,8 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from shoplake.functions.columns import literal
+
 RULE_MIN_DATE = datetime(2020, 1, 1)
 
 
@@ -54,9 +56,9 @@ def out_of_range(
     c = F.col(col) if isinstance(col, str) else col
     bad = F.lit(False)
     if low is not None:
-        bad = bad | ((c <= F.lit(low)) if strict_low else (c < F.lit(low)))
+        bad = bad | ((c <= literal(low)) if strict_low else (c < literal(low)))
     if high is not None:
-        bad = bad | ((c >= F.lit(high)) if strict_high else (c > F.lit(high)))
+        bad = bad | ((c >= literal(high)) if strict_high else (c > literal(high)))
     return c.isNotNull() & bad
 
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from shoplake import schemas
-from shoplake.config import DEFAULT_AS_OF, DEFAULT_DS, materialize
+from shoplake.config import DEFAULT_AS_OF, DEFAULT_DS, materialize, read_table
+from shoplake.functions.columns import day_range, literal
 from shoplake.operators import marts, quality
 from shoplake.operators.dedup import latest_per_key, staged_customers
-from shoplake.operators.upsert import high_water_mark, keyed_upsert, newer_than, replace_by_key
+from shoplake.operators.upsert import keyed_upsert, replace_by_key
 from shoplake.plans.common import Sources, lake_folder
 from shoplake.plans.marts import _read_summary, _summary_target, merge_day_into
 from shoplake.sources import lake
@@ -32,25 +33,31 @@ def daily_inventory_extract(spark: SparkSession, source_dir: str, ds: date = DEF
     return daily_extract(Sources(spark, source_dir).inventory_staging, "last_updated", ds)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
 # The operational rows carry their own change stamp; on landing it is kept as
 # `_source_loaded_at` and `_etl_loaded_at` becomes the load time.
 SOURCE_STAMP = "_source_loaded_at"
 
 
-def _stage(spark, landing_path, staged_path, key, columns, tie_break):
-    landing = spark.read.parquet(landing_path)
-    target = _read_or_none(spark, staged_path)
-    mark = high_water_mark(target, "_etl_loaded_at")
-    batch = landing.where(newer_than("_etl_loaded_at", mark))
+def _land(spark: SparkSession, bronze: str, landing: str, ds: date, loaded_at: datetime, schema: T.StructType) -> str:
+    """Put a day's bronze files into the landing table, in place of what an earlier run of that day left."""
+    data = T.StructType([f for f in schema.fields if f.name != "_etl_loaded_at"])
+    rows = spark.read.schema(data).parquet(bronze).withColumn("_etl_loaded_at", literal(loaded_at))
+    schemas.conform(rows, schema).write.mode("overwrite").parquet(f"{landing}/load_date={ds.isoformat()}")
+    return landing
+
+
+def _stage(spark, landing_path, staged_path, key, columns, tie_break, loaded_at):
+    """Upsert the rows of one load. Dates may run in any order, and again."""
+    landing, target = spark.read.parquet(landing_path), read_table(spark, staged_path)
+    this_load = F.col("_etl_loaded_at") == literal(loaded_at)
+    batch = landing.where(this_load)
+    if target is not None:
+        before = target.where(this_load)
+        if not before.isEmpty():
+            # A key that the corrected day no longer has falls back to its row of another day.
+            keys = before.select(key).distinct()
+            batch = batch.unionByName(landing.where(~this_load).join(keys, key, "left_semi"))
+            target = target.where(~this_load)
     batch = latest_per_key(batch, key, ["_etl_loaded_at", SOURCE_STAMP, *tie_break]).select(*columns)
     merged = keyed_upsert(target, batch, key, ["_etl_loaded_at", SOURCE_STAMP])
     materialize(merged, "stage").write.mode("overwrite").parquet(staged_path)
@@ -73,23 +80,21 @@ def daily_batch_run(
     customers and stock; rebuild the customer profile and stock dimension;
     update the sales fact; merge the day into the daily summary; write the
     17-rule quality report. A finished date is recorded, so rerunning it
-    changes no table unless `force` is set.
+    changes no table unless `force` is set, which takes in corrected sources.
+    Dates may run in any order.
     """
     src = Sources(spark, source_dir)
     root = lake_folder(spark, "daily_batch_run", lake_dir)
     summary_path = f"{root}/marts/store_day_summary"
-    runs = _read_or_none(spark, f"{root}/_runs")
+    runs = read_table(spark, f"{root}/_runs")
     if runs is not None and not force and runs.where(F.col("ds") == F.lit(ds)).limit(1).count():
         return _read_summary(spark, summary_path)
-    if _read_or_none(spark, summary_path) is None:
+    if read_table(spark, summary_path) is None:
         _summary_target(spark, src, summary_path)
     loaded_at = datetime(ds.year, ds.month, ds.day) + timedelta(days=1, hours=2)
 
     def land(bronze_path: str, name: str, schema: T.StructType) -> str:
-        landing = f"{root}/landing/{name}"
-        lake.staging_load(spark, bronze_path, landing, f"{root}/landing/_loaded_{name}", loaded_at,
-                          _with_source_stamp(schema))
-        return landing
+        return _land(spark, bronze_path, f"{root}/landing/{name}", ds, loaded_at, _with_source_stamp(schema))
 
     sales_x = daily_extract(src.sales_staging, "transaction_date", ds)
     cust_x = daily_extract(src.customers_staging, "last_updated", ds)
@@ -103,11 +108,11 @@ def daily_batch_run(
     land_inv = land(f"{bronze_inv}/{day}/extract_date={ds.isoformat()}", "inventory", schemas.INVENTORY_LANDING)
 
     stg_sales = _stage(spark, land_sales, f"{root}/staging/stg_sales", "transaction_id",
-                       schemas.SALES_LANDING.fieldNames() + [SOURCE_STAMP], [])
+                       schemas.SALES_LANDING.fieldNames() + [SOURCE_STAMP], [], loaded_at)
     stg_cust_full = _stage(spark, land_cust, f"{root}/staging/stg_customers_versions", "customer_id",
-                           schemas.CUSTOMERS_LANDING.fieldNames() + [SOURCE_STAMP], ["last_updated"])
+                           schemas.CUSTOMERS_LANDING.fieldNames() + [SOURCE_STAMP], ["last_updated"], loaded_at)
     stg_inv = _stage(spark, land_inv, f"{root}/staging/stg_inventory", "inventory_id",
-                     schemas.INVENTORY_LANDING.fieldNames() + [SOURCE_STAMP], [])
+                     schemas.INVENTORY_LANDING.fieldNames() + [SOURCE_STAMP], [], loaded_at)
     stg_cust = stg_cust_full.select(*schemas.CUSTOMER_COLUMNS, "_etl_loaded_at")
 
     products, stores = src.products, src.stores
@@ -118,10 +123,10 @@ def daily_batch_run(
 
     fact_path = f"{root}/marts/fact_sales"
     fact_new = marts.fact_sales(stg_sales, products, stores, staged_customers(stg_cust_full))
-    fact_target = _read_or_none(spark, fact_path)
-    mark = high_water_mark(fact_target, "transaction_date")
-    fresh = fact_new.where(newer_than("transaction_date", mark) & F.col("transaction_date").isNotNull())
-    fact = fresh if fact_target is None else replace_by_key(fact_target, fresh, "transaction_id")
+    fact_target = read_table(spark, fact_path)
+    on_day = day_range("transaction_date", ds)  # a load holds the sales of its day
+    fresh = fact_new.where(on_day)
+    fact = fresh if fact_target is None else replace_by_key(fact_target.where(~on_day), fresh, "transaction_id")
     materialize(fact, "fact").write.mode("overwrite").parquet(fact_path)
     fact = spark.read.parquet(fact_path)
 
@@ -133,7 +138,7 @@ def daily_batch_run(
     quality.rule_report(models, rules).withColumn("ds", F.lit(ds)).write.mode("overwrite").parquet(
         f"{root}/quality/rule_report/ds={ds.isoformat()}"
     )
-    spark.createDataFrame([(ds, datetime.now())], "ds date, finished_at timestamp").write.mode(
+    spark.createDataFrame([(ds, datetime.now(timezone.utc))], "ds date, finished_at timestamp").write.mode(
         "append").parquet(f"{root}/_runs")
     return _read_summary(spark, summary_path)
 

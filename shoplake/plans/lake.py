@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplake import schemas
 from shoplake.config import DEFAULT_AS_OF, configure
+from shoplake.functions.columns import literal
 from shoplake.operators import marts
 from shoplake.sources import lake
 
@@ -42,5 +43,5 @@ def refresh_dashboard(
     board = marts.hourly_dashboard(marts.trailing_day(landed, as_of), stores, products)
     lake.overwrite_table(board, out)
     return spark.range(1).select(
-        F.concat(F.lit("Dashboard refreshed at "), F.lit(as_of).cast("timestamp").cast("string"))
+        F.concat(F.lit("Dashboard refreshed at "), literal(as_of).cast("string"))
     ).first()[0]

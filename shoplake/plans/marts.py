@@ -7,7 +7,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplake import schemas
-from shoplake.config import DEFAULT_AS_OF, DEFAULT_DS
+from shoplake.config import DEFAULT_AS_OF, DEFAULT_DS, day_start, next_day, read_table
+from shoplake.functions.columns import literal
 from shoplake.operators import marts
 from shoplake.operators.dedup import staged_customers, staged_inventory, staged_sales
 from shoplake.plans.common import (
@@ -135,7 +136,7 @@ def merge_days_into(
     src = source.where(F.col("sale_date").isin(days))
     stamp = F.lit(None).cast("timestamp")
     for d, ts in stamps.items():
-        stamp = F.when(F.col("sale_date") == F.lit(d), F.lit(ts).cast("timestamp")).otherwise(stamp)
+        stamp = F.when(F.col("sale_date") == F.lit(d), literal(ts)).otherwise(stamp)
     merged = marts.merge_summary(target, src, stamp)
     merged.repartition("sale_date").write.option("partitionOverwriteMode", "dynamic").mode(
         "overwrite"
@@ -184,16 +185,13 @@ def daily_summary_backfill(
     src = Sources(spark, source_dir)
     root = lake_folder(spark, "daily_summary_backfill", lake_dir)
     path, log, days_path = f"{root}/marts/store_day_summary", f"{root}/_finished_days", f"{root}/_day_figures"
-    try:
-        finished = {r[0] for r in spark.read.parquet(log).select("ds").collect()}
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        finished = set()
+    done = read_table(spark, log)
+    finished = set() if done is None else {r[0] for r in done.select("ds").collect()}
+    if done is None:
         _summary_target(spark, src, path)
     fact = fact_rows_for_summary(src).where(
-        (F.col("transaction_date") >= F.lit(datetime(first.year, first.month, first.day)))
-        & (F.col("transaction_date") < F.lit(datetime(last.year, last.month, last.day) + timedelta(days=1)))
+        (F.col("transaction_date") >= F.lit(day_start(first)))
+        & (F.col("transaction_date") < F.lit(next_day(last)))
     )
     marts.daily_summary(fact).repartition("sale_date").write.mode("overwrite").partitionBy(
         "sale_date"

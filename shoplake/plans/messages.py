@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplake import schemas
+from shoplake.functions.columns import literal
 from shoplake.operators import cdc
 from shoplake.operators.dedup import staged_sales
 from shoplake.operators.marts import DASHBOARD_COLUMNS
@@ -136,7 +137,7 @@ def stream_batch_reconciliation(spark: SparkSession, source_dir: str, lake_dir:
     stream_side = cdc_apply(spark, source_dir, lake_dir).select(*schemas.SALES_COLUMNS)
     batch_side = staged_sales(src.sales_staging).where(
         F.col("transaction_id").isNotNull()
-        & (F.col("transaction_date").isNull() | (F.col("transaction_date") >= F.lit(since)))
+        & (F.col("transaction_date").isNull() | (F.col("transaction_date") >= literal(since)))
     ).select(*schemas.SALES_COLUMNS)
     cols = schemas.SALES_COLUMNS
     s = stream_side.select(*[F.col(c).alias(f"s_{c}") for c in cols])

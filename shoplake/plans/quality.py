@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplake import schemas
-from shoplake.config import DEFAULT_AS_OF
+from shoplake.config import DEFAULT_AS_OF, materialize
 from shoplake.operators import marts, quality
 from shoplake.operators.dedup import staged_inventory, staged_sales
 from shoplake.plans.common import (
@@ -108,12 +108,12 @@ def dq_sales_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_daily_monitor(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Per-day row and failure counts, appended to a monitoring table."""
+    """Per-day row and failure counts of this run, also appended to a monitoring table."""
     src = Sources(spark, source_dir)
     path = f"{lake_folder(spark, 'dq_daily_monitor', lake_dir)}/quality/daily_monitor"
-    figures = quality.daily_monitor(src.sales_staging, src.stores)
+    figures = materialize(quality.daily_monitor(src.sales_staging, src.stores), "daily_monitor")
     figures.withColumn("checked_at", F.current_timestamp()).write.mode("append").parquet(path)
-    return spark.read.parquet(path).select(*figures.columns)
+    return figures
 
 
 # DuckDB check SQL for the jobs above.

@@ -14,13 +14,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from shoplake import schemas
-from shoplake.config import materialize
+from shoplake.config import day_start, materialize, next_day, read_table
+from shoplake.functions.columns import literal
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    df.write.options(**DYNAMIC).mode("overwrite").partitionBy(*partition_by).parquet(path)
+def _replace_folder(df: DataFrame, folder: str) -> None:
+    """Replace one partition folder; no rows leave it empty instead of leaving the old ones."""
+    df.write.mode("overwrite").parquet(folder)
 
 
 def write_bronze_sales(extract: DataFrame, root: str, ds: date) -> str:
@@ -29,10 +31,7 @@ def write_bronze_sales(extract: DataFrame, root: str, ds: date) -> str:
     A rerun of the same date replaces only that day's folder.
     """
     path = f"{root}/bronze/sales"
-    rows = extract.withColumns(
-        {"year": F.lit(ds.year), "month": F.lit(ds.month), "day": F.lit(ds.day)}
-    )
-    _dynamic_overwrite(rows, path, ["year", "month", "day"])
+    _replace_folder(extract, f"{path}/year={ds.year}/month={ds.month}/day={ds.day}")
     return path
 
 
@@ -44,8 +43,7 @@ def write_bronze_customers(extract: DataFrame, root: str, ds: date) -> str:
     customer changes are a small slice of the customer table.
     """
     path = f"{root}/bronze/customer"
-    rows = extract.withColumn("extract_date", F.lit(ds.isoformat()))
-    _dynamic_overwrite(rows.coalesce(1), path, ["extract_date"])
+    _replace_folder(extract.coalesce(1), f"{path}/extract_date={ds.isoformat()}")
     return path
 
 
@@ -56,10 +54,7 @@ def write_bronze_inventory(extract: DataFrame, root: str, ds: date) -> str:
     day does not erase the month's other days.
     """
     path = f"{root}/bronze/inventory"
-    rows = extract.withColumns(
-        {"year": F.lit(ds.year), "month": F.lit(ds.month), "extract_date": F.lit(ds.isoformat())}
-    )
-    _dynamic_overwrite(rows, path, ["year", "month", "extract_date"])
+    _replace_folder(extract, f"{path}/year={ds.year}/month={ds.month}/extract_date={ds.isoformat()}")
     return path
 
 
@@ -166,23 +161,18 @@ def staging_load(
             F.col("_metadata.file_modification_time").alias("file_modification_time"),
         )
     )
-    try:
-        done = spark.read.schema(LOADED_FILES).parquet(log_path).select(
-            "file_path", "file_modification_time"
-        )
-    except Exception as exc:  # a missing log means nothing was loaded yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        done = spark.createDataFrame([], LOADED_FILES).select("file_path", "file_modification_time")
-    fresh = raw.join(done, ["file_path", "file_modification_time"], "left_anti")
-    stamped = fresh.withColumn("_etl_loaded_at", F.lit(loaded_at).cast("timestamp"))
+    done = read_table(spark, log_path, LOADED_FILES)
+    if done is None:
+        done = spark.createDataFrame([], LOADED_FILES)
+    fresh = raw.join(done.select("file_path", "file_modification_time"), ["file_path", "file_modification_time"], "left_anti")
+    stamped = fresh.withColumn("_etl_loaded_at", literal(loaded_at))
     # Materialise the batch once, so the data append and the log entry agree.
     batch = materialize(stamped, "staging_load")
     new_files = batch.select("file_path", "file_modification_time").distinct()
     n = new_files.count()
     if n:
         schemas.conform(batch, schema).write.mode("append").parquet(landing_path)
-        new_files.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp")).write.mode(
+        new_files.withColumn("loaded_at", literal(loaded_at)).write.mode(
             "append"
         ).parquet(log_path)
     return n
@@ -199,6 +189,7 @@ def read_store_seed(spark: SparkSession, csv_path: str) -> DataFrame:
         .option("header", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", "")
         .option("mode", "FAILFAST")
@@ -216,6 +207,7 @@ def write_store_seed_csv(stores: DataFrame, csv_path: str) -> str:
         .option("header", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("encoding", "UTF-8")
@@ -269,7 +261,7 @@ def retention_cleanup(
     folder_day = F.make_date("year", "month", "day")
     keep = lake_scan(spark, path, schema).where(
         (folder_day.isNull() | (folder_day >= F.lit(cutoff.date())))
-        & (ts.isNull() | (ts >= F.lit(cutoff)))
+        & (ts.isNull() | (ts >= literal(cutoff)))
     )
     keep.write.mode("overwrite").partitionBy("year", "month", "day").parquet(staging_path)
     copy = lake_scan(spark, staging_path, schema)
@@ -286,10 +278,8 @@ def backfill_bronze_sales(sales: DataFrame, root: str, first: date, last: date)
     lands in the folder of its own transaction date. Rows with a NULL date or
     outside the range are not written.
     """
-    lo = datetime(first.year, first.month, first.day)
-    hi = datetime(last.year, last.month, last.day)
     ts = F.col("transaction_date")
-    in_range = sales.where((ts >= F.lit(lo)) & (ts < F.lit(hi) + F.expr("INTERVAL 1 DAY")))
+    in_range = sales.where((ts >= F.lit(day_start(first))) & (ts < F.lit(next_day(last))))
     path = f"{root}/bronze/sales"
     rows = in_range.withColumns({"year": F.year(ts), "month": F.month(ts), "day": F.dayofmonth(ts)})
     rows.repartition("year", "month", "day").write.options(**DYNAMIC).mode("overwrite").partitionBy(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake import schemas
-from shoplake.config import materialize
+from shoplake.config import materialize, read_table
 from shoplake.functions.columns import hour_folders
 from shoplake.operators import cdc
 
@@ -42,23 +42,21 @@ def land_sales_hourly(
     checkpoint: str,
     quarantine: str,
     *,
-    redelivery_window: str = "2 days",
     max_records_per_file: int = 1000,
     available_now: bool = True,
     interval: str = "60 seconds",
 ) -> list[StreamingQuery]:
     """Land sales after-images as Parquet under year/month/day/hour folders.
 
-    A message redelivered with the same (topic, partition, offset) lands
-    once: redeliveries are identical copies, so deduplicating within a
-    watermark on message time keeps only `redelivery_window` of message ids in
-    state. Tombstones and deletes land nothing. Values that are not JSON go to
+    Every message lands once, however late it comes and however often: the
+    ids (topic, partition, offset) of all landed messages are kept as state,
+    a few bytes each. Tombstones and deletes land nothing. Values that are not JSON go to
     a quarantine folder by a second query. The file sink's commit log gives
     exactly-once files across restarts; a file is closed after
     `max_records_per_file` rows or at each trigger (every `interval`).
     """
     sales = messages.where(F.col("topic") == cdc.SALES_TOPIC)
-    unique = sales.withWatermark("timestamp", redelivery_window).dropDuplicatesWithinWatermark(cdc.MESSAGE_ID)
+    unique = sales.dropDuplicates(cdc.MESSAGE_ID)
     decoded = cdc.decode_sales_envelopes(unique)
     rows = decoded.where(
         ~F.col("is_malformed") & ~F.col("is_tombstone") & F.col("op").isin("c", "r", "u")
@@ -81,15 +79,6 @@ def land_sales_hourly(
     return [_trigger(land, available_now, interval).start(), _trigger(bad, available_now, interval).start()]
 
 
-def _read_state(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:  # no state written yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
 def apply_to_table(
     messages: DataFrame,
     state_path: str,
@@ -117,7 +106,7 @@ def apply_to_table(
         ch = materialize(ch, "change_batch")
         if ch.isEmpty():
             return
-        state = _read_state(spark, state_path, ch.schema)
+        state = read_table(spark, state_path, ch.schema)
         if state is not None:
             hit = ch.select("_bucket").distinct()
             state = state.join(F.broadcast(hit), "_bucket", "left_semi")
@@ -177,10 +166,11 @@ def live_dashboard(
         if changed.isEmpty():
             return
         days = changed.select("sale_day").distinct()
-        current = _read_state(spark, out, changed.schema)
+        current = read_table(spark, out, changed.schema)
         if current is not None:
             current = current.join(F.broadcast(days), "sale_day", "left_semi")
-            keep = current.join(changed.select(*group_key), group_key, "left_anti")
+            same = [current[c].eqNullSafe(changed[c]) for c in group_key]
+            keep = current.join(changed, same, "left_anti")
             rows = keep.unionByName(changed)
         else:
             rows = changed
