@@ -9,7 +9,7 @@ encoding and length that look as random, few can be ordinary text.
 
 from __future__ import annotations
 
-from math import sqrt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -21,11 +21,11 @@ HEX = r"[0-9a-f]{32,}"
 CANDIDATE = r"[A-Za-z0-9+/_-]{24,}"
 KINDS = ("assign", "access", "hex", "random")
 
-# Encodings by alphabet, the narrowest first; _ and - stand for + and / in addresses.
-ENCODINGS = (
-    ("base16", "0123456789abcdef"),
-    ("base32", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
-    ("base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
+# Alphabets of base16, base32 and base64, the narrowest first; _ and - stand for + and / in addresses.
+ALPHABETS = (
+    "0123456789abcdef",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 )
 BINS = 100  # steps of the randomness figure from 0 to 1
 
@@ -51,48 +51,57 @@ def _normal_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(F.least(1.5976 * z + 0.07056 * z * z * z, F.lit(700.0))))
 
 
-def _randomness(symbols: Column, alphabet: str) -> Column:
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """`then` of a value that is computed once, however often it is named."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, x: total + x)
+
+
+def _randomness(symbols: Column, alphabet: Column) -> Column:
     """How well a string agrees with random draws from an alphabet: about uniform on 0 to 1 if it is random, near 0 if not.
 
     Combines three tests by Fisher's method: chi-squared for even use of the
     symbols, the number of runs in the upper and lower half of the alphabet,
     and the correlation of each symbol with the next.
     """
-    k, n = len(alphabet), F.char_length(symbols).cast("double")
-    squares = sum((F.pow(n - F.char_length(F.replace(symbols, F.lit(c), F.lit(""))), F.lit(2.0)) for c in alphabet), F.lit(0.0))
-    even = k / n * squares - n
+    k, n = F.char_length(alphabet), F.char_length(symbols).cast("double")
+    without = lambda text, part: F.char_length(F.replace(text, part, F.lit("")))
+
+    squares = _total(F.transform(F.split(alphabet, ""), lambda c: F.pow(n - without(symbols, c), F.lit(2.0))))
     # The cube root of chi-squared over its mean is close to normal.
     spread = 2 / (9 * (k - 1))
-    uneven = _normal_tail((F.pow(F.greatest(even, F.lit(0.0)) / (k - 1), F.lit(1 / 3)) - (1 - spread)) / sqrt(spread))
+    uneven = (F.pow(F.greatest(k / n * squares - n, F.lit(0.0)) / (k - 1), F.lit(1 / 3)) - (1 - spread)) / F.sqrt(spread)
+
+    half = (k / 2).cast("int")
+    halves = F.call_function("translate", symbols, alphabet, F.concat(F.repeat(F.lit("0"), half), F.repeat(F.lit("1"), half)))
 
-    halves = F.translate(symbols, alphabet, "0" * (k // 2) + "1" * (k // 2))
-    ones = n - F.char_length(F.replace(halves, F.lit("1"), F.lit("")))
-    changes = sum(n - F.char_length(F.replace(halves, F.lit(pair), F.lit("-"))) for pair in ("01", "10"))
-    mean = 2 * ones * (n - ones) / n
-    runs = F.abs(changes - mean) / F.sqrt(F.greatest((mean * mean - mean) / (n - 1), F.lit(1e-9)))
+    def runs(bits: Column) -> Column:
+        ones = n - without(bits, F.lit("1"))
+        changes = (n - without(bits, F.lit("01"))) / 2 + (n - without(bits, F.lit("10"))) / 2
+        spread = lambda mean: F.abs(changes - mean) / F.sqrt(F.greatest((mean * mean - mean) / (n - 1), F.lit(1e-9)))
+        return _let(2 * ones * (n - ones) / n, spread)
 
-    values = F.transform(F.split(symbols, ""), lambda c: (F.instr(F.lit(alphabet), c) - (k + 1) / 2).cast("double"))
-    products = F.zip_with(values, F.slice(values, 2, F.char_length(symbols)), lambda a, b: a * F.coalesce(b, F.lit(0.0)))
-    total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda s, x: s + x)
-    serial = F.abs(total(products)) / F.sqrt(n) / ((k * k - 1) / 12)
+    values = F.transform(F.split(symbols, ""), lambda c: (F.instr(alphabet, c) - (k + 1) / 2).cast("double"))
+    products = lambda v: F.zip_with(v, F.slice(v, 2, F.size(v)), lambda x, y: x * F.coalesce(y, F.lit(0.0)))
+    serial = F.abs(_total(_let(values, products))) / F.sqrt(n) / ((k * k - 1) / 12)
 
-    surprise = -F.log(F.greatest(uneven, F.lit(1e-12))) - sum(F.log(F.greatest(2 * _normal_tail(z), F.lit(1e-12))) for z in (runs, serial))
-    return F.exp(-surprise) * (1 + surprise + surprise * surprise / 2)
+    tails = F.array(_let(uneven, _normal_tail), 2 * _let(_let(halves, runs), _normal_tail), 2 * _let(serial, _normal_tail))
+    surprise = _total(F.transform(tails, lambda p: -F.log(F.greatest(p, F.lit(1e-12)))))
+    return _let(surprise, lambda s: F.exp(-s) * (1 + s + s * s / 2))
 
 
 def _tested(span: Column) -> Column:
     """A candidate with its group (encoding and length to a power of two) and the bin of its randomness."""
-    symbols = F.translate(span["found"], "_-", "+/")
-    encoding, random = F.lit(None), F.lit(None)
-    for number, (_, alphabet) in reversed(list(enumerate(ENCODINGS))):
-        own = F.translate(symbols, alphabet, "") == ""
-        encoding = F.when(own, number).otherwise(encoding)
-        random = F.when(own, _randomness(symbols, alphabet)).otherwise(random)
-    group = encoding * 100 + F.least(F.floor(F.log2(F.char_length(symbols))), F.lit(99))
-    return F.struct(
+    fitting = lambda symbols: F.filter(F.array(*map(F.lit, ALPHABETS)), lambda a: F.call_function("translate", symbols, a, F.lit("")) == "")
+    random = _let(F.translate(span["found"], "_-", "+/"), lambda s: _let(fitting(s)[0], lambda a: F.struct(F.char_length(a).alias("k"), _randomness(s, a).alias("share"))))
+    length = F.least(F.floor(F.log2(F.char_length(span["found"]))), F.lit(99))
+    return _let(random, lambda r: F.struct(
         span["start"].alias("start"), F.lit(4).alias("kind"), span["end"].alias("end"),
-        group.cast("int").alias("group"), F.least(F.floor(random * BINS), F.lit(BINS - 1)).cast("int").alias("bin"),
-    )
+        (r["k"] * 100 + length).cast("int").alias("group"), F.least(F.floor(r["share"] * BINS), F.lit(BINS - 1)).cast("int").alias("bin"),
+    ))
 
 
 def scan_texts(text: Column) -> tuple[Column, Column]:
