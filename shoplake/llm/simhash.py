@@ -27,15 +27,15 @@ def fingerprint(text: str, shingle: int = 3, seed: int = 42) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id column and `fingerprint` (64 bits in a long) of each row; a null text is empty."""
+    """The id column, `text_hash` and `fingerprint` (64 bits in a long) of each row; a null text is empty."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             prints = np.array([fingerprint(t or "", shingle) for t in batch.column("text").to_pylist()], np.uint64)
-            yield pa.record_batch({"id": batch.column("id"), "fingerprint": prints.view(np.int64)})
+            yield pa.record_batch({"id": batch.column("id"), "text_hash": batch.column("text_hash"), "fingerprint": prints.view(np.int64)})
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(compute, "id long, fingerprint long").withColumnRenamed("id", id_col)
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(compute, "id long, text_hash long, fingerprint long").withColumnRenamed("id", id_col)
 
 
 def pivots(n: int = PIVOTS, seed: int = 5) -> list[int]:
@@ -72,6 +72,18 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     return near.select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")).distinct()
 
 
+def _with_first(docs: DataFrame, shingle: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
+    """Fingerprints of all rows and `first`, the row that stands for the group: the smallest id (null last), then text hash."""
+    prints = materialize(with_fingerprints(docs, shingle, id_col, text_col), "fingerprints")
+    row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), "text_hash")
+    nodes = prints.groupBy("fingerprint").agg(F.min(row).alias("least"))
+    found = connected_components(close_pairs(nodes, max_bits))
+    nodes = nodes.join(found, nodes["fingerprint"] == found["node"], "left")
+    nodes = nodes.select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
+    firsts = nodes.groupBy("component").agg(F.min("least").alias("first"))
+    return prints.join(nodes.join(firsts, "component").select("fingerprint", "first"), "fingerprint")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -83,14 +95,7 @@ def near_duplicate_groups(
     any other. Rows with a null id get a group but name none unless no other
     row does; repeated rows stay; other columns are left out.
     """
-    prints = materialize(with_fingerprints(docs, shingle, id_col, text_col), "fingerprints")
-    nodes = prints.groupBy("fingerprint").agg(F.min(id_col).alias("least"))
-    found = connected_components(close_pairs(nodes, max_bits))
-    nodes = nodes.join(found, nodes["fingerprint"] == found["node"], "left")
-    nodes = nodes.select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
-    names = nodes.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = nodes.join(names, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
+    return _with_first(docs, shingle, max_bits, id_col, text_col).select(id_col, "fingerprint", F.col("first.id").alias("component_id"))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -99,13 +104,17 @@ def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id") -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """Keep one document of each group, that with the smallest id; all columns stay.
 
-    Of rows that share the smallest id, and of a group without ids, one stays.
+    Rows are told apart by id and text, so null ids and ids that several texts
+    share cost no group its document. Of rows alike in both, one stays.
     """
-    groups = materialize(near_duplicate_groups(docs, shingle, max_bits, id_col), "groups")
-    gone = groups.where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_id")).distinct()
-    rows = docs.join(gone, F.col(id_col).eqNullSafe(F.col("_id")), "left_anti")
-    repeated = groups.groupBy(id_col).count().where("count > 1")
-    return rows if repeated.isEmpty() else rows.dropDuplicates([id_col])
+    grouped = materialize(_with_first(docs, shingle, max_bits, id_col, text_col), "groups")
+    stays = F.col(id_col).eqNullSafe(F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    gone = grouped.where(~stays).select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    rows = docs.join(gone, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash")), "left_anti")
+    repeated = grouped.where(stays).groupBy(id_col, "text_hash").count().where("count > 1")
+    return rows if repeated.isEmpty() else rows.dropDuplicates([id_col, text_col])
