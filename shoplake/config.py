@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
@@ -60,7 +62,7 @@ def utc(ts: datetime) -> datetime:
     return ts.replace(tzinfo=timezone.utc) if ts.tzinfo is None else ts
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     """A Parquet table, or None if nothing has been written there yet."""
     try:
         return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
@@ -88,3 +90,28 @@ def materialize(df: DataFrame, job: str = "materialized") -> DataFrame:
     path = new_run_dir(df.sparkSession, f"_tables/{job}")
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
+@contextmanager
+def written_copy(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """`df` as a written table for the length of a `with` block.
+
+    The copy is removed at the end, but stays if the block fails: it may hold
+    the only rows of a table whose replacement broke off.
+    """
+    path = new_run_dir(df.sparkSession, f"_tables/{job}")
+    df.write.parquet(path)
+    yield df.sparkSession.read.parquet(path)
+    remove_folder(df.sparkSession, path)
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replace the table at `path` with `df`, which may read that same table."""
+    with written_copy(df, "replace") as copy:
+        copy.write.mode("overwrite").parquet(path)

@@ -9,6 +9,7 @@ sort-merge join otherwise. Nothing forces a broadcast of a table that grows.
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -45,20 +46,24 @@ def fact_sales(
     staged: DataFrame,
     products: DataFrame,
     stores: DataFrame,
-    customers: DataFrame,
+    customers: DataFrame | None,
     carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Denormalised sales fact (18 columns, then any `carry` columns of the sale).
 
     Sales whose product or store is unknown drop (inner joins, exact text);
-    sales of unknown or anonymous customers stay with a NULL tier.
+    sales of unknown or anonymous customers stay with a NULL tier. Without
+    `customers` all tiers are NULL, which spares readers of other columns a join.
     """
     prod = products.select(
         "product_id", "product_name", "product_category", "product_subcategory", "unit_cost"
     )
     store = stores.select("store_id", "store_name", "region", "store_format")
     joined = staged.select(*schemas.SALES_COLUMNS, *carry).join(prod, "product_id").join(store, "store_id")
-    with_tier = attach_customer_tier(joined, customers)
+    if customers is None:
+        with_tier = joined.withColumn("loyalty_tier", F.lit(None).cast("string"))
+    else:
+        with_tier = attach_customer_tier(joined, customers)
     return with_tier.withColumn(
         "gross_profit", gross_profit("total_amount", "quantity", "unit_cost")
     ).select(*FACT_COLUMNS, *carry)
@@ -161,7 +166,8 @@ def hourly_dashboard(
 
     A repeated transaction id counts once in `transactions` and every time in
     the sums. With `approx_error` the distinct count uses a HyperLogLog sketch
-    of that relative standard deviation, which bounds memory per group.
+    of about that relative standard deviation. It starts small and is exact for
+    few ids, and its size is bounded for many.
     """
     joined = (
         sales.select("transaction_id", "store_id", "product_id", "quantity", "total_amount", "transaction_date")
@@ -172,7 +178,7 @@ def hourly_dashboard(
     distinct = (
         F.count_distinct("transaction_id")
         if approx_error is None
-        else F.approx_count_distinct("transaction_id", approx_error)
+        else F.hll_sketch_estimate(F.hll_sketch_agg("transaction_id", ceil(2 * log2(1.04 / approx_error))))
     )
     return (
         joined.groupBy(

@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from shoplake import schemas
-from shoplake.config import DEFAULT_AS_OF, DEFAULT_DS, materialize, read_table
+from shoplake.config import DEFAULT_AS_OF, DEFAULT_DS, read_table, replace_table
 from shoplake.functions.columns import day_range, literal
 from shoplake.operators import marts, quality
 from shoplake.operators.dedup import latest_per_key, staged_customers
@@ -60,7 +60,7 @@ def _stage(spark, landing_path, staged_path, key, columns, tie_break, loaded_at)
             target = target.where(~this_load)
     batch = latest_per_key(batch, key, ["_etl_loaded_at", SOURCE_STAMP, *tie_break]).select(*columns)
     merged = keyed_upsert(target, batch, key, ["_etl_loaded_at", SOURCE_STAMP])
-    materialize(merged, "stage").write.mode("overwrite").parquet(staged_path)
+    replace_table(merged, staged_path)
     return spark.read.parquet(staged_path)
 
 
@@ -127,7 +127,7 @@ def daily_batch_run(
     on_day = day_range("transaction_date", ds)  # a load holds the sales of its day
     fresh = fact_new.where(on_day)
     fact = fresh if fact_target is None else replace_by_key(fact_target.where(~on_day), fresh, "transaction_id")
-    materialize(fact, "fact").write.mode("overwrite").parquet(fact_path)
+    replace_table(fact, fact_path)
     fact = spark.read.parquet(fact_path)
 
     merge_day_into(spark, summary_path, marts.day_summary(fact, ds), ds, as_of)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shoplake import schemas
 from shoplake.config import DEFAULT_AS_OF, configure
@@ -36,7 +37,7 @@ def refresh_dashboard(
     landed since the last refresh count), keeps the day before `as_of`,
     recomputes the hourly figures and replaces the dashboard table, so hours
     that left the window disappear. Returns a status text naming the refresh
-    time. Run it on a five-minute schedule.
+    time. `repeat_refresh` runs it on a schedule.
     """
     configure(spark)
     landed = lake.external_table_scan(spark, prefix, schemas.SALES_LANDING)
@@ -45,3 +46,26 @@ def refresh_dashboard(
     return spark.range(1).select(
         F.concat(F.lit("Dashboard refreshed at "), literal(as_of).cast("string"))
     ).first()[0]
+
+
+def repeat_refresh(
+    spark: SparkSession,
+    prefix: str,
+    stores: DataFrame,
+    products: DataFrame,
+    out: str,
+    checkpoint: str,
+    interval: str = "5 minutes",
+) -> StreamingQuery:
+    """Refresh the dashboard every `interval`, each time as of now, until the query is stopped.
+
+    A clock sets the pace, not new files, so that hours leave the window even
+    when nothing lands.
+    """
+
+    def refresh(_: DataFrame, batch_id: int) -> None:
+        refresh_dashboard(spark, prefix, stores, products, out, datetime.now(timezone.utc))
+
+    clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    writer = clock.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
+    return writer.trigger(processingTime=interval).start()

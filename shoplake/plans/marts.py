@@ -22,13 +22,13 @@ from shoplake.plans.common import (
 )
 
 
-def build_fact(src: Sources) -> DataFrame:
-    """The sales fact over all landed rows."""
+def build_fact(src: Sources, tiers: bool = True) -> DataFrame:
+    """The sales fact over all landed rows; `tiers=False` leaves the loyalty tier NULL and customers unread."""
     return marts.fact_sales(
         staged_sales(src.sales_staging),
         src.products,
         src.stores,
-        staged_customers(src.customers_staging),
+        staged_customers(src.customers_staging) if tiers else None,
     )
 
 
@@ -98,7 +98,7 @@ def dashboard_approx_distinct(spark: SparkSession, source_dir: str, rsd: float =
 def product_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-product figures from the fact; unsold products included."""
     src = Sources(spark, source_dir)
-    fact = build_fact(src).select(
+    fact = build_fact(src, tiers=False).select(
         "product_id", "transaction_id", "quantity", "total_amount", "gross_profit", "transaction_date"
     )
     return marts.product_metrics(src.products, fact)

@@ -53,7 +53,7 @@ def dq_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _models(src: Sources):
     stg = staged_sales(src.sales_staging)
-    fact = build_fact(src)
+    fact = build_fact(src, tiers=False)
     dim = marts.store_inventory(staged_inventory(src.inventory_staging), src.products, src.stores)
     return stg, fact, dim
 

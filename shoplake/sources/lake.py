@@ -20,6 +20,32 @@ from shoplake.functions.columns import literal
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
+# Columns of the bronze tables and the folders their writers lay them out in.
+BRONZE_TABLES = {
+    "sales": (schemas.SALES, "year INT, month INT, day INT"),
+    "customer": (schemas.CUSTOMER, "extract_date STRING"),
+    "inventory": (schemas.INVENTORY, "year INT, month INT, extract_date STRING"),
+}
+
+
+def create_lake_tables(spark: SparkSession, root: str, prefix: str = "bronze_", fmt: str = "parquet") -> dict[str, str]:
+    """Create the typed bronze tables over the lake's folders, each only if it is absent.
+
+    Returns their names in the catalog. `spark.catalog.recoverPartitions(name)`
+    makes folders visible that were written since.
+    """
+    names = {}
+    for table, (schema, folders) in BRONZE_TABLES.items():
+        names[table] = f"{prefix}{table}"
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+        parts = ", ".join(part.split()[0] for part in folders.split(", "))
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {names[table]} ({columns}, {folders}) USING {fmt} "
+            f"PARTITIONED BY ({parts}) LOCATION '{root}/bronze/{table}'"
+        )
+    return names
+
+
 def _replace_folder(df: DataFrame, folder: str) -> None:
     """Replace one partition folder; no rows leave it empty instead of leaving the old ones."""
     df.write.mode("overwrite").parquet(folder)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake import schemas
-from shoplake.config import materialize, read_table
+from shoplake.config import read_table, remove_folder, written_copy
 from shoplake.functions.columns import hour_folders
 from shoplake.operators import cdc
 
@@ -94,25 +94,35 @@ def apply_to_table(
 
     The table is partitioned by a hash bucket of the key. A micro-batch reads
     only the buckets its keys fall in, merges (highest offset per key wins,
-    deletes kept as markers), materialises the merged rows in the checkpoint
-    folder and replaces just those buckets. Replaying a micro-batch after a
-    failure gives the same table, since merging the same changes twice is a
-    no-op under highest-offset-wins.
+    deletes kept as markers), writes the merged rows to the checkpoint folder
+    under the number of the batch and replaces just those buckets.
+
+    A failure while buckets are replaced can leave some of them missing. The
+    replayed batch then finds its merged rows complete and replaces the buckets
+    from them, without reading the broken table. Merged rows are removed when
+    the next batch starts, since the one before is committed by then.
     """
     spark = messages.sparkSession
+    finished: list[str] = []
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        ch = changes(batch).withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
-        ch = materialize(ch, "change_batch")
-        if ch.isEmpty():
-            return
-        state = read_table(spark, state_path, ch.schema)
-        if state is not None:
-            hit = ch.select("_bucket").distinct()
-            state = state.join(F.broadcast(hit), "_bucket", "left_semi")
-        merged = materialize(cdc.apply_changes(state, ch, key), "change_merge")
+        while finished:
+            remove_folder(spark, finished.pop())
+        copy = f"{checkpoint}/merged/{batch_id}"
+        if read_table(spark, f"{copy}/complete", "id long") is None:
+            ch = changes(batch).withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+            with written_copy(ch, "change_batch") as ch:
+                touched = [row[0] for row in ch.select("_bucket").distinct().collect()]  # at most `buckets` numbers
+                if not touched:
+                    return
+                state = read_table(spark, state_path, ch.schema)
+                if state is not None:
+                    state = state.where(F.col("_bucket").isin(touched))
+                cdc.apply_changes(state, ch, key).write.mode("overwrite").parquet(f"{copy}/rows")
+            spark.range(1).write.mode("overwrite").parquet(f"{copy}/complete")
+            finished.append(copy)
         (
-            merged.repartition("_bucket").write.option("partitionOverwriteMode", "dynamic")
+            spark.read.parquet(f"{copy}/rows").hint("rebalance", "_bucket").write.option("partitionOverwriteMode", "dynamic")
             .mode("overwrite").partitionBy("_bucket").parquet(state_path)
         )
 
@@ -162,23 +172,20 @@ def live_dashboard(
     group_key = ["sale_hour", "store_id", "store_name", "region", "product_category"]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch, "dashboard_batch")
-        if changed.isEmpty():
-            return
-        days = changed.select("sale_day").distinct()
-        current = read_table(spark, out, changed.schema)
-        if current is not None:
-            current = current.join(F.broadcast(days), "sale_day", "left_semi")
-            same = [current[c].eqNullSafe(changed[c]) for c in group_key]
-            keep = current.join(changed, same, "left_anti")
-            rows = keep.unionByName(changed)
-        else:
-            rows = changed
-        rows = materialize(rows, "dashboard_rows")
-        (
-            rows.repartition("sale_day").write.option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite").partitionBy("sale_day").parquet(out)
-        )
+        with written_copy(batch, "dashboard_batch") as changed:
+            if changed.isEmpty():
+                return
+            rows, current = changed, read_table(spark, out, changed.schema)
+            if current is not None:
+                days = changed.select("sale_day").distinct()
+                current = current.join(F.broadcast(days), "sale_day", "left_semi")
+                same = [current[c].eqNullSafe(changed[c]) for c in group_key]
+                rows = current.join(changed, same, "left_anti").unionByName(changed)
+            with written_copy(rows, "dashboard_rows") as rows:
+                (
+                    rows.hint("rebalance", "sale_day").write.option("partitionOverwriteMode", "dynamic")
+                    .mode("overwrite").partitionBy("sale_day").parquet(out)
+                )
 
     w = agg.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, interval).start()
