@@ -56,12 +56,12 @@ def mix_sources(
     """
     sizes = source_sizes(docs, source_col, text_col)
     weights = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").alias("weight"))
-    rates = sizes.join(weights, sizes["source"].eqNullSafe(weights["source"])).select(sizes["source"].alias("_source"), "size", "weight")
-    totals = rates.agg(F.sum("weight").alias("weights")).crossJoin(sizes.agg(F.sum("size").alias("bytes"))).first()
+    rates = sizes.join(weights, sizes["source"].eqNullSafe(weights["source"]), "left").select(sizes["source"].alias("_source"), "size", "weight")
+    totals = rates.agg(F.sum("weight").alias("weights"), F.sum("size").alias("bytes")).first()
     if totals["weights"] is None:
         return docs.limit(0).withColumn("copy", F.lit(1))
     rate = F.col("weight") / totals["weights"] * totals["bytes"] * scale / F.col("size")
-    rates = rates.select("_source", poisson_steps(rate).alias("_steps"))
+    rates = rates.where("weight is not null").select("_source", poisson_steps(rate).alias("_steps"))
     if sizes.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
 
