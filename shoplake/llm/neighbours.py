@@ -3,12 +3,12 @@
 Vectors are filed under centroids. A vector near a boundary stands in several
 lists, so that a search need not open all lists around it. Each task finds the
 centroids of its vectors through a neighbour graph in memory, and a query opens
-the lists whose centroids are not much farther away than the nearest one.
+all lists whose centroids are not much farther away than the nearest ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +27,10 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum(0, (a * a).sum(1)[:, None] - 2 * a @ b.T + (b * b).sum(1))
 
 
+def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    return np.concatenate([_distances(points[i : i + 1024], centroids).argmin(1) for i in range(0, len(points), 1024)])
+
+
 def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 8, seed: int = 3) -> np.ndarray:
     """k-means, then lists of more than twice the mean size are halved again and again unless their vectors are equal."""
     rng = np.random.default_rng(seed)
@@ -34,11 +38,11 @@ def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 8, seed: int = 3
     lists = min(lists, len(sample))
     centroids = sample[rng.choice(len(sample), lists, replace=False)].copy()
     for _ in range(rounds):
-        own = _distances(sample, centroids).argmin(1)
+        own = _nearest(sample, centroids)
         sums, sizes = np.zeros_like(centroids), np.bincount(own, minlength=lists)
         np.add.at(sums, own, sample)
         centroids = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centroids)
-    own = _distances(sample, centroids).argmin(1)
+    own = _nearest(sample, centroids)
     groups, done = [sample[own == i] for i in range(lists)], []
     while groups:
         group = groups.pop()
@@ -79,6 +83,17 @@ class CentroidGraph:
         order = known.argsort(1)[:, :width]
         return order, np.sqrt(known[rows, order])
 
+    def within(self, vectors: np.ndarray, ratio: float) -> np.ndarray:
+        """For each vector, which centroids are at most `ratio` times as far as the second nearest, however many.
+
+        In many dimensions that can be most of them, so all are compared. The
+        nearest is no measure: where lists are small, it may lie close only
+        because it was fitted on the vector itself.
+        """
+        gaps = np.sqrt(_distances(vectors, self.centroids))
+        second = min(1, len(self.centroids) - 1)
+        return gaps <= ratio * np.partition(gaps, second, axis=1)[:, second, None]
+
 
 def _usable(vector: Column, size: int) -> Column:
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
@@ -89,21 +104,21 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
 
 
-def _file_under(rows: DataFrame, graph: CentroidGraph, ratio: float, most: int | None) -> DataFrame:
-    """One row (list, id, vector) per list whose centroid is at most `ratio` times as far as the nearest."""
+def _file_under(rows: DataFrame, choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Add `lists`, the centroids that `choose` gives for each vector, as (row, centroid) in order of the rows."""
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                lists, gaps = graph.search(_matrix(part.column("vector")))
-                near = gaps <= ratio * gaps[:, :1]
-                if most:
-                    near[:, most:] = False
-                row, place = np.nonzero(near)
-                yield pa.record_batch({"list": lists[row, place], "id": part.column("id").take(pa.array(row)), "vector": part.column("vector").take(pa.array(row))})
+                row, lists = choose(_matrix(part.column("vector")))
+                ends = np.append(0, np.cumsum(np.bincount(row, minlength=part.num_rows)))
+                yield pa.record_batch({
+                    "lists": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(lists, pa.int64())),
+                    "id": part.column("id"), "vector": part.column("vector"),
+                })
 
-    return rows.select("id", "vector").mapInArrow(file, "list long, id long, vector array<double>")
+    return rows.select("id", "vector").mapInArrow(file, "lists array<long>, id long, vector array<double>")
 
 
 def nearest_neighbours(
@@ -119,8 +134,9 @@ def nearest_neighbours(
 
     Centroids are fitted on at most SAMPLE vectors, chosen by hash; every
     vector is filed, under up to `copies` of the centroids within
-    `boundary_ratio` of its nearest. A query opens the lists within
-    `search_ratio`. Lists beyond BLOCK rows are split among tasks.
+    `boundary_ratio` of its nearest. A query opens all lists within
+    `search_ratio` of its second nearest. Lists beyond BLOCK rows are split
+    among tasks.
 
     Vectors that are null, zero, of another length than the first usable one,
     or hold null, NaN or infinity take no part, nor do null ids. Of repeated
@@ -139,8 +155,14 @@ def nearest_neighbours(
     total = vectors.count() if len(sample) == SAMPLE else len(sample)
     graph = CentroidGraph.build(fit_centroids(_matrix(sample), max(1, min(MOST_LISTS, total // LIST_SIZE))))
 
-    filed = materialize(_file_under(vectors, graph, boundary_ratio, copies), "posting_lists")
-    asked = materialize(_file_under(queries, graph, search_ratio, None), "opened_lists")
+    def places(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lists, gaps = graph.search(points)
+        row, place = np.nonzero(gaps[:, :copies] <= boundary_ratio * gaps[:, :1])
+        return row, lists[row, place]
+
+    each = lambda rows: rows.select(F.explode("lists").alias("list"), "id", "vector")
+    filed = each(materialize(_file_under(vectors, places), "posting_lists"))
+    asked = each(materialize(_file_under(queries, lambda points: np.nonzero(graph.within(points, search_ratio))), "opened_lists"))
     # Lists in blocks of bounded size: each block of queries meets each block of vectors.
     blocks = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
     plan = F.broadcast(blocks(filed, "vector_blocks").join(blocks(asked, "query_blocks"), "list"))  # at most 2 * MOST_LISTS rows
@@ -153,14 +175,20 @@ def nearest_neighbours(
         out = {"query_id": [np.zeros(0, np.int64)], "id": [np.zeros(0, np.int64)], "score": [np.zeros(0)]}
         if held.num_rows and wanted.num_rows:
             ids, points = held.column("id").to_numpy(), _matrix(held.column("vector").combine_chunks())
-            for query, point in zip(wanted.column("id").to_numpy(), _matrix(wanted.column("vector").combine_chunks())):
-                gaps = np.sqrt(((points - point) ** 2).sum(1))
-                gaps[ids == query] = np.inf
-                near = np.flatnonzero(gaps <= np.partition(gaps, min(k, len(gaps)) - 1)[min(k, len(gaps)) - 1])
-                near = near[np.isfinite(gaps[near])]
-                near = near[np.lexsort((ids[near], gaps[near]))][:k]
-                for name, values in (("query_id", np.full(len(near), query)), ("id", ids[near]), ("score", gaps[near])):
-                    out[name].append(values)
+            asking, wishes = wanted.column("id").to_numpy(), _matrix(wanted.column("vector").combine_chunks())
+            last, largest = min(k, len(ids)) - 1, (points * points).sum(1).max()
+            for start in range(0, len(asking), 256):
+                part = slice(start, start + 256)
+                rough = _distances(wishes[part], points)
+                rough[asking[part, None] == ids] = np.inf
+                # Products round otherwise than differences: all that may be among the k nearest are measured again.
+                bounds = np.partition(rough, last, axis=1)[:, last] + 1e-12 * (largest + (wishes[part] ** 2).sum(1))
+                for query, point, gaps, bound in zip(asking[part], wishes[part], rough, bounds):
+                    near = np.flatnonzero((gaps <= bound) & np.isfinite(gaps))
+                    exact = np.sqrt(((points[near] - point) ** 2).sum(1))
+                    best = np.lexsort((ids[near], exact))[:k]
+                    for name, values in (("query_id", np.full(len(best), query)), ("id", ids[near][best]), ("score", exact[best])):
+                        out[name].append(values)
         return pa.table({name: np.concatenate(parts) for name, parts in out.items()})
 
     key = ["list", "v", "q"]
