@@ -95,9 +95,9 @@ class CentroidGraph:
         return gaps <= ratio * np.partition(gaps, second, axis=1)[:, second, None]
 
 
-def _usable(vector: Column, size: int) -> Column:
+def _usable(vector: Column) -> Column:
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
-    return vector.isNotNull() & (F.size(vector) == size) & ~F.exists(vector, bad) & F.exists(vector, lambda x: x != 0)
+    return vector.isNotNull() & ~F.exists(vector, bad) & F.exists(vector, lambda x: x != 0)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -138,17 +138,18 @@ def nearest_neighbours(
     `search_ratio` of its second nearest. Lists beyond BLOCK rows are split
     among tasks.
 
-    Vectors that are null, zero, of another length than the first usable one,
-    or hold null, NaN or infinity take no part, nor do null ids. Of repeated
+    Vectors that are null, zero, or hold null, NaN or infinity take no part, nor
+    do those of another length than most others, nor null ids. Of repeated
     rows one counts. Without candidates or queries the result is empty.
     """
     spark = vectors.sparkSession
     shape = lambda rows: rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector")).where("id is not null")
     empty = spark.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
-    first = shape(vectors).where(F.size("vector") > 0).agg(F.min_by(F.size("vector"), "id")).first()[0]
-    if first is None:
+    vectors, queries = (shape(rows).where(_usable(F.col("vector"))) for rows in (vectors, queries))
+    usual = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    if usual is None:
         return empty
-    vectors, queries = (shape(rows).where(_usable(F.col("vector"), first)) for rows in (vectors, queries))
+    vectors, queries = (rows.where(F.size("vector") == usual["size"]) for rows in (vectors, queries))
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow().column(0).combine_chunks()
     if not len(sample):
         return empty
