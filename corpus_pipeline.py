@@ -39,7 +39,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and give each piece its place in a sequence of 1024 tokens."""
+    """Tokenise and give each piece, with its token ids, its place in a sequence of 1024 tokens."""
     return pack_texts(docs)
 
 

@@ -124,7 +124,8 @@ def plan_sequences(
 
 
 def pack_pieces(
-    pieces: DataFrame, max_tokens: int, max_pieces: int | None = None, max_cost: float | None = None, parts: int = 64, **rule
+    pieces: DataFrame, max_tokens: int, max_pieces: int | None = None, max_cost: float | None = None, parts: int = 64,
+    key: str | None = None, **rule
 ) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces (`length` from 1 to `max_tokens`), using as few sequences as best-fit finds.
 
@@ -132,11 +133,13 @@ def pack_pieces(
     tokens can reach. Every row gets a place, repeated rows each their own;
     columns of the two names are replaced, all others stay. `pieces` is read
     twice and must give the same rows each time: pass a written table.
-    `parts` splits the ranking of a common length over that many groups.
+    `parts` splits the ranking of a common length over that many groups. `key`
+    names a column that only tells rows apart: places do not depend on it,
+    except among rows that are otherwise equal.
     """
     spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")
-    spread = [F.col(c) for c, kind in pieces.dtypes if not kind.startswith("map")]
+    spread = [F.col(c) for c, kind in pieces.dtypes if c != key and not kind.startswith("map")]
     rows = pieces.withColumn("_part", F.pmod(F.xxhash64(*spread), F.lit(parts)))
     sizes = rows.groupBy("length", "_part").count()
     # At most max_tokens x parts rows, whatever the size of the corpus.
@@ -146,7 +149,7 @@ def pack_pieces(
     plan = plan_sequences(counts, max_tokens, max_pieces or max_tokens, max_cost or quadratic(max_tokens), **rule)
 
     ranges = spark.createDataFrame(plan, "length long, _rank long, _n long, _sequence long, offset long")
-    order = Window.partitionBy("length", "_part").orderBy(*spread)
+    order = Window.partitionBy("length", "_part").orderBy(*spread, *([key] if key else []))
     ranked = rows.withColumn("_row", F.row_number().over(order) - 1)
     ranked = ranked.join(F.broadcast(sizes.drop("count")), ["length", "_part"]).withColumn("_row", F.col("_row") + F.col("_before"))
     placed = ranked.alias("p").join(
@@ -159,11 +162,18 @@ def pack_pieces(
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Place every document in sequences of 1024 tokens; one row per piece, with a checksum of its ids."""
-    return pack_texts(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    packed = pack_texts(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def pack_texts(docs: DataFrame, tokenizer: str | None = None, max_tokens: int = 1024, end_id: int = 2) -> DataFrame:
-    """Cut texts into pieces and pack them. The ids give way to their checksum, so that only short rows are shuffled."""
+    """Cut texts into pieces and pack them: the columns of `cut_documents` with `sequence_id` and `offset`.
+
+    The ids of a sequence are those of its pieces in order of `offset`. Places
+    are found on short rows and then joined to the written pieces, so that the
+    ids are shuffled once.
+    """
     pieces = cut_documents(docs, tokenizer or tokenizer_path(), max_tokens, end_id)
-    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(materialize(pieces, "pieces"), max_tokens)
+    pieces = materialize(pieces.withColumns({"_piece": F.monotonically_increasing_id(), "_digest": F.xxhash64("ids")}), "pieces")
+    places = pack_pieces(pieces.drop("ids"), max_tokens, key="_piece").select("_piece", "sequence_id", "offset")
+    return pieces.join(places, "_piece").drop("_piece", "_digest")

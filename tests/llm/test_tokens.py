@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shoplake.llm.elias_fano import EliasFano, pack
-from shoplake.llm.packing import cut_documents, pack_pieces, plan_sequences
+from shoplake.llm.packing import cut_documents, pack_pieces, pack_texts, plan_sequences
 from shoplake.llm.token_counts import count_tokens
 from shoplake.llm.token_files import read_token_files, write_token_files
 from shoplake.llm.tokenizer import tokenizer_path
@@ -85,6 +85,21 @@ def test_packing(documents, ids):
     assert len(sequences) <= -(-sum(r.length for r in placed) // 64) + 1
 
 
+def test_sequences_can_be_built_from_packed_texts(documents, ids):
+    sequences, texts = defaultdict(list), defaultdict(list)
+    for r in pack_texts(documents(ROWS), max_tokens=64).collect():
+        sequences[r.sequence_id].append((r.offset, np.frombuffer(r.ids, "<u4").tolist()))
+        texts[r.doc_id].append((r.piece, r.ids))
+    for parts in sequences.values():
+        built = []
+        for offset, part in sorted(parts):
+            assert offset == len(built)
+            built += part
+        assert len(built) <= 64
+    assert sum(len(p) for parts in sequences.values() for _, p in parts) == sum(len(ids(t)) + 1 for _, t in ROWS)
+    assert np.frombuffer(b"".join(p for _, p in sorted(texts[7])), "<u4").tolist() == ids(dict(ROWS)[7]) + [2]
+
+
 def test_plan_keeps_all_capacities():
     counts = {50: 3, 30: 7, 10: 40, 1: 9}
     for rule in ("norm", "dot"):
