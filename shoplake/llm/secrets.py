@@ -21,10 +21,15 @@ HEX = r"[0-9a-f]{32,}"
 CANDIDATE = r"[A-Za-z0-9+/_-]{24,}"
 KINDS = ("assign", "access", "hex", "random")
 
-# Alphabets of base16, base32 and base64, the narrowest first; _ and - stand for + and / in addresses.
+UUID = r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
+
+# Alphabets of base16, base32, letters of one case with digits, and base64, the narrowest first; _ and - stand for + and / in addresses.
 ALPHABETS = (
     "0123456789abcdef",
+    "0123456789ABCDEF",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "abcdefghijklmnopqrstuvwxyz0123456789",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 )
 BINS = 100  # steps of the randomness figure from 0 to 1
@@ -95,12 +100,15 @@ def _randomness(symbols: Column, alphabet: Column) -> Column:
 
 def _tested(span: Column) -> Column:
     """A candidate with its group (encoding and length to a power of two) and the bin of its randomness."""
-    fitting = lambda symbols: F.filter(F.array(*map(F.lit, ALPHABETS)), lambda a: F.call_function("translate", symbols, a, F.lit("")) == "")
-    random = _let(F.translate(span["found"], "_-", "+/"), lambda s: _let(fitting(s)[0], lambda a: F.struct(F.char_length(a).alias("k"), _randomness(s, a).alias("share"))))
+    encodings = F.array(*(F.struct(F.lit(n).alias("number"), F.lit(a).alias("alphabet")) for n, a in enumerate(ALPHABETS)))
+    fitting = lambda symbols: F.filter(encodings, lambda e: F.call_function("translate", symbols, e["alphabet"], F.lit("")) == "")
+    # The dashes of a UUID stand at fixed places and are no symbols.
+    symbols = F.when(span["found"].rlike(UUID), F.translate(span["found"], "-", "")).otherwise(F.translate(span["found"], "_-", "+/"))
+    random = _let(symbols, lambda s: _let(fitting(s)[0], lambda e: F.struct(e["number"].alias("encoding"), _randomness(s, e["alphabet"]).alias("share"))))
     length = F.least(F.floor(F.log2(F.char_length(span["found"]))), F.lit(99))
     return _let(random, lambda r: F.struct(
         span["start"].alias("start"), F.lit(4).alias("kind"), span["end"].alias("end"),
-        (r["k"] * 100 + length).cast("int").alias("group"), F.least(F.floor(r["share"] * BINS), F.lit(BINS - 1)).cast("int").alias("bin"),
+        (r["encoding"] * 100 + length).cast("int").alias("group"), F.least(F.floor(r["share"] * BINS), F.lit(BINS - 1)).cast("int").alias("bin"),
     ))
 
 
