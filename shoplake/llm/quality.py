@@ -33,6 +33,7 @@ LABELLERS = {
     "echoes": (0.03, 0.15),  # share of words that repeat the one before
 }
 SHORT = 20  # words under which the labellers on repetition and shares do not vote
+SHORT_CHARS = 160  # characters that tell as much as SHORT words, however few words they form
 
 
 def measures(text: str) -> np.ndarray:
@@ -130,13 +131,21 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], good: np.ndarray, epochs: i
     return np.append(weights, constant)
 
 
+def excerpt(text: str) -> str:
+    """The first words of a text, 3 to SHORT - 1 of them by its length."""
+    rest = text.split(None, 3 + len(text) % (SHORT - 3))[-1]
+    return text[: len(text) - len(rest)].rstrip()
+
+
 def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add `quality` (probability that the text is good) to the rows of `docs`; an existing column of that name is replaced.
 
     Votes are counted over all documents. The scorer is trained on at most
-    SAMPLE of them and applied to all, whole texts each. A text of fewer than
-    SHORT words gives too little to judge and gets the share of good documents
-    in the corpus; null counts as empty. Rows and other columns stay as they are.
+    SAMPLE of them and applied to all, whole texts each. Texts of fewer than
+    SHORT words have a scorer of their own, trained on the first words of the
+    same documents. The less such a text holds, in words and in characters, the
+    more the share of good documents in the corpus counts instead; an empty
+    text has just that. Null counts as empty. Rows and other columns stay as they are.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
@@ -159,15 +168,27 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         for batch in slices(batches):
             figures = np.array([measures(t) for t in batch.column("text").to_pylist()])
             codes = (votes(figures) + 1) @ 3 ** np.arange(len(LABELLERS))
-            rows = [features(t, f) for t, f in zip(batch.column("text").to_pylist(), figures)]
+            long = [i for i, n in enumerate(figures[:, -1]) if n >= SHORT]
+            texts = batch.column("text").take(pa.array(long, pa.int64())).to_pylist()
+            rows = [features(t, f) for t, f in zip(texts, figures[long])]
+            first = [features(t, measures(t)) for t in map(excerpt, texts)]
             yield pa.record_batch({
-                "good": [posterior.get(c, usual) for c in codes.tolist()], "words": figures[:, -1],
-                "places": [f.astype(np.uint16).tobytes() for f, _ in rows], "values": [v.astype(np.float16).tobytes() for _, v in rows],
+                "good": pa.array([posterior.get(c, usual) for c in codes[long].tolist()], pa.float64()),
+                **{name: pa.array([x.astype(kind).tobytes() for x in column], pa.binary()) for name, kind, column in (
+                    ("places", np.uint16, (f for f, _ in rows)), ("values", np.float16, (v for _, v in rows)),
+                    ("first_places", np.uint16, (f for f, _ in first)), ("first_values", np.float16, (v for _, v in first)),
+                )},
             })
 
-    sample = chosen.select("text").mapInArrow(prepare, "good double, words double, places binary, values binary").where(F.col("words") >= SHORT).toArrow()
-    rows = [(np.frombuffer(p.as_py(), np.uint16), np.frombuffer(v.as_py(), np.float16)) for p, v in zip(sample["places"], sample["values"])]
-    weights = train(rows, sample["good"].to_numpy()) if rows else np.append(np.zeros(WIDTH), 30.0)
+    sample = chosen.select("text").mapInArrow(prepare, "good double, places binary, values binary, first_places binary, first_values binary").toArrow()
+    prior = float(np.log(np.clip(usual, 1e-3, 1 - 1e-3) / (1 - np.clip(usual, 1e-3, 1 - 1e-3))))
+
+    def fit(places: str, values: str, otherwise: float, epochs: int) -> np.ndarray:
+        rows = [(np.frombuffer(p.as_py(), np.uint16), np.frombuffer(v.as_py(), np.float16)) for p, v in zip(sample[places], sample[values])]
+        return train(rows, sample["good"].to_numpy(), epochs) if rows else np.append(np.zeros(WIDTH), otherwise)
+
+    # Few words differ less clearly, so that their scorer needs more steps.
+    weights, short_weights = fit("places", "values", 30.0, 30), fit("first_places", "first_values", prior, 300)
 
     @F.pandas_udf("double")
     def quality(texts):
@@ -175,7 +196,9 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         for text in texts:
             figures = measures(text)
             place, value = features(text, figures)
-            out.append(usual if figures[-1] < SHORT else 1 / (1 + np.exp(-(weights[place] @ value + weights[-1]))))
+            own = short_weights if figures[-1] < SHORT else weights
+            told = min(1.0, max(figures[-1] / SHORT, len(text) / SHORT_CHARS)) if text.strip() else 0.0
+            out.append(1 / (1 + np.exp(-(told * (own[place] @ value + own[-1]) + (1 - told) * prior))))
         return type(texts)(out, dtype=float)
 
     return docs.drop("quality").withColumn("quality", quality(F.coalesce(F.col(text_col), F.lit(""))))
