@@ -67,7 +67,7 @@ def plan_sequences(
     max_pieces: int,
     max_cost: float,
     cost: Callable[[int], float] = quadratic,
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0),
+    weights: tuple[float, float, float] = (1.0, 1.0, 1.0),
     rule: str = "norm",
 ) -> list[tuple[int, int, int, int, int]]:
     """Best-fit decreasing over how many pieces there are of each length.

@@ -100,6 +100,11 @@ def test_sequences_can_be_built_from_packed_texts(documents, ids):
     assert np.frombuffer(b"".join(p for _, p in sorted(texts[7])), "<u4").tolist() == ids(dict(ROWS)[7]) + [2]
 
 
+def test_plan_weighs_all_capacities():
+    plan = plan_sequences({80: 1, 40: 2, 10: 1}, 100, 3, 1000.0, cost=lambda tokens: 1.0)
+    assert plan[-1] == (10, 0, 1, 1, 80)  # both sequences have room for 20 tokens, the second for one piece only
+
+
 def test_plan_keeps_all_capacities():
     counts = {50: 3, 30: 7, 10: 40, 1: 9}
     for rule in ("norm", "dot"):
