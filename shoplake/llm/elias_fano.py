@@ -31,7 +31,7 @@ def pack(values: np.ndarray) -> bytes:
 
 
 class EliasFano:
-    """Reads coded numbers: `ef[i]` one of them, `ef.all()` all."""
+    """Reads coded numbers: `ef[i]` one of them, `ef.part(i, j)` a stretch, `ef.all()` all."""
 
     def __init__(self, data: bytes):
         self.n, n_high, n_samples, self.low = _HEADER.unpack_from(data)
@@ -52,9 +52,8 @@ class EliasFano:
         bits = stretch[first % 8 : first % 8 + count * self.low].reshape(count, self.low)
         return bits.astype(np.int64) @ (1 << np.arange(self.low, dtype=np.int64))
 
-    def __getitem__(self, i: int) -> int:
-        if not 0 <= i < self.n:
-            raise IndexError(i)
+    def _place(self, i: int) -> int:
+        """Select: where the one of number `i` stands in the bit string."""
         place, left = int(self.samples[i // EVERY]), i % EVERY
         byte = place // 8
         window = self.high[byte : byte + 1] >> (place % 8) << (place % 8)
@@ -63,9 +62,21 @@ class EliasFano:
             seen += ones
             byte += len(window)
             window = self.high[byte : byte + 64]
-        place = byte * 8 + int(np.flatnonzero(np.unpackbits(window, bitorder="little"))[left - seen])
-        return (place - i << self.low) + int(self._low(i, 1)[0])
+        return byte * 8 + int(np.flatnonzero(np.unpackbits(window, bitorder="little"))[left - seen])
+
+    def __getitem__(self, i: int) -> int:
+        if not 0 <= i < self.n:
+            raise IndexError(i)
+        return (self._place(i) - i << self.low) + int(self._low(i, 1)[0])
+
+    def part(self, start: int, stop: int) -> np.ndarray:
+        """Numbers `start` to `stop - 1`; only their stretch of the bit string is read."""
+        if start >= stop:
+            return np.zeros(0, np.int64)
+        first, last = self._place(start), self._place(stop - 1)
+        bits = np.unpackbits(self.high[first // 8 : last // 8 + 1], bitorder="little")
+        places = np.flatnonzero(bits[first % 8 :])[: stop - start] + first
+        return (places - np.arange(start, stop) << self.low) + self._low(start, stop - start)
 
     def all(self) -> np.ndarray:
-        places = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))
-        return (places - np.arange(self.n) << self.low) + self._low(0, self.n)
+        return self.part(0, self.n)

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shoplake.config import materialize
 from shoplake.llm.batches import slices
@@ -137,6 +137,11 @@ def excerpt(text: str) -> str:
     return text[: len(text) - len(rest)].rstrip()
 
 
+def drawn(share: float, *columns: str) -> Column:
+    """True for about this share of all rows, chosen by hash; shares far below one in a trillion still draw rows."""
+    return F.xxhash64(*columns).bitwiseAND((1 << 62) - 1) < F.lit(int(min(1.0, share) * (1 << 62)))
+
+
 def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add `quality` (probability that the text is good) to the rows of `docs`; an existing column of that name is replaced.
 
@@ -146,23 +151,26 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     same documents. The less such a text holds, in words and in characters, the
     more the share of good documents in the corpus counts instead; an empty
     text has just that. Null counts as empty. Rows and other columns stay as they are.
+    A table with long texts always gives training rows; RuntimeError if it does not.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            cast = votes(np.array([measures(t) for t in batch.column("text").to_pylist()]))
-            yield pa.record_batch({"pattern": (cast + 1) @ 3 ** np.arange(cast.shape[1])})
+            figures = np.array([measures(t) for t in batch.column("text").to_pylist()])
+            cast = votes(figures)
+            yield pa.record_batch({"pattern": (cast + 1) @ 3 ** np.arange(cast.shape[1]), "long": figures[:, -1] >= SHORT})
 
-    counted = texts.select("text").mapInArrow(vote, "pattern long").groupBy("pattern").count().collect()  # at most 3^7 rows
+    cast = texts.select("text").mapInArrow(vote, "pattern long, long boolean").groupBy("pattern")
+    counted = cast.agg(F.count("*").alias("count"), F.count_if("long").alias("long")).collect()  # at most 3^7 rows
     codes = np.array([r["pattern"] for r in counted], np.int64).reshape(-1, 1)
     counts = np.array([r["count"] for r in counted], float)
     good, _ = estimate(codes // 3 ** np.arange(len(LABELLERS)) % 3 - 1, counts)
     posterior = dict(zip(codes[:, 0].tolist(), good.tolist()))
     usual = float(good @ counts / max(1.0, counts.sum())) if len(counts) else 1.0
 
-    share = min(1.0, SAMPLE / max(1.0, counts.sum()))
-    chosen = texts.where(F.pmod(F.xxhash64("id", "text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    trainable = sum(r["long"] for r in counted)
+    chosen = texts.where(drawn(SAMPLE / max(1, trainable), "id", "text"))
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -181,6 +189,8 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             })
 
     sample = chosen.select("text").mapInArrow(prepare, "good double, places binary, values binary, first_places binary, first_values binary").toArrow()
+    if trainable and not sample.num_rows:
+        raise RuntimeError(f"no training rows among {trainable} long texts")
     prior = float(np.log(np.clip(usual, 1e-3, 1 - 1e-3) / (1 - np.clip(usual, 1e-3, 1 - 1e-3))))
 
     def fit(places: str, values: str, otherwise: float, epochs: int) -> np.ndarray:

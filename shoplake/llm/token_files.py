@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import struct
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,7 @@ from shoplake.llm.tokenizer import encoder, tokenizer_path
 
 _INDEX = "<qq"  # documents without id (they come first), smallest id
 READ_IDS = 4 << 20  # ids read at a time
+READ_DOCS = 1 << 16  # and documents
 
 
 def _place(folder: str) -> tuple[fs.FileSystem, str]:
@@ -98,25 +100,26 @@ def read_token_files(spark: SparkSession, folder: str, id_bytes: int = 2) -> Dat
                 index = file.read()
             unnamed, least = struct.unpack_from(_INDEX, index)
             bounds = EliasFano(index[struct.calcsize(_INDEX) :])
-            doc_ids = EliasFano(index[struct.calcsize(_INDEX) + bounds.size :]).all() + least
-            doc_ids = pa.chunked_array([pa.nulls(unnamed, pa.int64()), pa.array(doc_ids)]).combine_chunks()
-            bounds = bounds.all()
+            doc_ids = EliasFano(index[struct.calcsize(_INDEX) + bounds.size :])
             with system.open_input_file(f"{path}/{shard['file']}.ids") as file:
                 first = 0
                 while first < len(bounds) - 1:
-                    last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + READ_IDS, "right")) - 1)
-                    raw = file.read_at(int(bounds[last] - bounds[first]) * id_bytes, int(bounds[first]) * id_bytes)
+                    last = max(first + 1, min(first + READ_DOCS, bisect_right(bounds, bounds[first] + READ_IDS, first) - 1))
+                    ends = bounds.part(first, last + 1)
+                    raw = file.read_at(int(ends[-1] - ends[0]) * id_bytes, int(ends[0]) * id_bytes)
                     ids = np.frombuffer(raw, kind).astype("<u4")
-                    cuts = pa.array((bounds[first : last + 1] - bounds[first]) * 4, pa.int64())
+                    cuts = pa.array((ends - ends[0]) * 4, pa.int64())
+                    names = doc_ids.part(max(0, first - unnamed), max(0, last - unnamed)) + least
                     yield pa.record_batch({
-                        "doc_id": doc_ids[first:last],
-                        "start": bounds[first:last] + shard["before"],
-                        "n_tokens": np.diff(bounds[first : last + 1]),
+                        "doc_id": pa.concat_arrays([pa.nulls(last - first - len(names), pa.int64()), pa.array(names)]),
+                        "start": ends[:-1] + shard["before"],
+                        "n_tokens": np.diff(ends),
                         "ids": pa.Array.from_buffers(pa.large_binary(), last - first, [None, cuts.buffers()[1], pa.py_buffer(ids)]).cast(pa.binary()),
                     })
                     first = last
 
-    return shards.repartition("shard").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    # One task a shard: a number of partitions that is asked for is not merged, however short the table.
+    return shards.repartitionByRange(max(1, shards.count()), "shard").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoplake.llm.elias_fano import EliasFano, pack
@@ -55,6 +56,16 @@ def test_token_files_round_trip(spark, documents, scratch, ids):
     assert sorted(got, key=lambda r: r[1]) == want
 
 
+def test_token_files_are_read_by_several_tasks(spark, documents, scratch):
+    docs = documents([(i, f"text {i} " * 50) for i in range(400)]).repartition(8)
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    shards = write_token_files(docs, tokenizer_path(), f"{scratch}/files", end_id=0).count()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    back = read_token_files(spark, f"{scratch}/files")
+    assert shards > 1 and back.select(F.spark_partition_id()).distinct().count() == shards
+
+
 def test_token_files_of_nothing(spark, documents, scratch):
     write_token_files(documents([]), tokenizer_path(), f"{scratch}/files", end_id=0)
     assert read_token_files(spark, f"{scratch}/files").count() == 0
@@ -65,6 +76,7 @@ def test_elias_fano(values):
     coded = EliasFano(pack(np.array(values, np.int64)))
     assert coded.all().tolist() == values
     assert [coded[i] for i in range(len(values))] == values
+    assert all(coded.part(i, j).tolist() == values[i:j] for i in range(0, len(values), 97) for j in range(i, len(values) + 1, 89))
 
 
 def test_packing(documents, ids):
