@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import BinaryType
 
 from shoplake.config import materialize
 from shoplake.llm.batches import slices
@@ -21,12 +22,14 @@ from shoplake.llm.tokenizer import encoder, tokenizer_path
 
 
 def cut_documents(
-    docs: DataFrame, tokenizer: str, max_tokens: int, end_id: int, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, tokenizer: str, max_tokens: int, end_id: int, id_col: str = "doc_id", text_col: str = "text",
+    narrow: bool = False,
 ) -> DataFrame:
     """Encode each text, append `end_id` and cut what exceeds `max_tokens`; the first piece takes the remainder.
 
     Returns doc_id, piece (from 0), start (the document's ids before it),
-    length, ids (little-endian unsigned 32-bit integers). A null text is its
+    length, ids (little-endian unsigned integers of 32 bits, or of 16 with
+    `narrow` where they fit; the length tells which). A null text is its
     end id alone; repeated rows and null ids stay; other columns are left out.
     """
 
@@ -34,7 +37,8 @@ def cut_documents(
         model = encoder(tokenizer)
         for batch in slices(batches):
             tokens, starts = model.encode(batch.column("text"))
-            tokens = np.insert(tokens, starts[1:], end_id).astype("<u4")
+            tokens = np.insert(tokens, starts[1:], end_id)
+            tokens = tokens.astype("<u2" if narrow and tokens.max() < 1 << 16 else "<u4")
             starts = starts + np.arange(len(starts))
             sizes = np.diff(starts)
             pieces = -(-sizes // max_tokens)
@@ -43,7 +47,7 @@ def cut_documents(
             # Cuts lie whole pieces before the document's end.
             ends = sizes[doc] - (pieces[doc] - 1 - piece) * max_tokens
             begin = np.maximum(0, ends - max_tokens)
-            cuts = np.append(starts[doc] + begin, len(tokens)) * 4
+            cuts = np.append(starts[doc] + begin, len(tokens)) * tokens.itemsize
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id").take(pa.array(doc)),
                 "piece": pa.array(piece, pa.int32()),
@@ -56,6 +60,13 @@ def cut_documents(
     return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
+@F.arrow_udf(BinaryType())
+def widened(ids: pa.Array, length: pa.Array) -> pa.Array:
+    """Narrow ids with 32 bits each."""
+    pairs = zip(ids.to_pylist(), length.to_pylist())
+    return pa.array([np.frombuffer(x, "<u2").astype("<u4").tobytes() if len(x) == 2 * n else x for x, n in pairs], pa.binary())
+
+
 def quadratic(tokens: int) -> float:
     """Attention cost of a piece that attends to itself only."""
     return float(tokens) ** 2
@@ -132,7 +143,8 @@ def pack_pieces(
     Offsets leave no gaps. The capacities default to values that only the
     tokens can reach. Every row gets a place, repeated rows each their own;
     columns of the two names are replaced, all others stay. `pieces` is read
-    twice and must give the same rows each time: pass a written table.
+    several times and must give the same rows each time: pass a written table.
+    Pieces of full length stand alone and need no rank; their sequences have negative numbers.
     `parts` splits the ranking of a common length over that many groups. `key`
     names a column that only tells rows apart: places do not depend on it,
     except among rows that are otherwise equal.
@@ -149,6 +161,9 @@ def pack_pieces(
     plan = plan_sequences(counts, max_tokens, max_pieces or max_tokens, max_cost or quadratic(max_tokens), **rule)
 
     ranges = spark.createDataFrame(plan, "length long, _rank long, _n long, _sequence long, offset long")
+    full = F.col("length") == max_tokens
+    alone = pieces.where(full).withColumns({"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    rows = rows.where(~full)
     order = Window.partitionBy("length", "_part").orderBy(*spread, *([key] if key else []))
     ranked = rows.withColumn("_row", F.row_number().over(order) - 1)
     ranked = ranked.join(F.broadcast(sizes.drop("count")), ["length", "_part"]).withColumn("_row", F.col("_row") + F.col("_before"))
@@ -157,7 +172,7 @@ def pack_pieces(
         (F.col("p.length") == F.col("r.length")) & (F.col("_row") >= F.col("_rank")) & (F.col("_row") < F.col("_rank") + F.col("_n")),
     )
     place = (F.col("_sequence") + F.col("_row") - F.col("_rank")).alias("sequence_id")
-    return placed.select(*(F.col(f"p.{c}") for c in pieces.columns), place, F.col("r.offset").alias("offset"))
+    return placed.select(*(F.col(f"p.{c}") for c in pieces.columns), place, F.col("r.offset").alias("offset")).unionByName(alone)
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -171,9 +186,9 @@ def pack_texts(docs: DataFrame, tokenizer: str | None = None, max_tokens: int =
 
     The ids of a sequence are those of its pieces in order of `offset`. Places
     are found on short rows and then joined to the written pieces, so that the
-    ids are shuffled once.
+    ids are shuffled once, and with 16 bits each where the vocabulary allows.
     """
-    pieces = cut_documents(docs, tokenizer or tokenizer_path(), max_tokens, end_id)
+    pieces = cut_documents(docs, tokenizer or tokenizer_path(), max_tokens, end_id, narrow=True)
     pieces = materialize(pieces.withColumns({"_piece": F.monotonically_increasing_id(), "_digest": F.xxhash64("ids")}), "pieces")
     places = pack_pieces(pieces.drop("ids"), max_tokens, key="_piece").select("_piece", "sequence_id", "offset")
-    return pieces.join(places, "_piece").drop("_piece", "_digest")
+    return pieces.join(places, "_piece").withColumn("ids", widened("ids", "length")).drop("_piece", "_digest")
