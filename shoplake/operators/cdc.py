@@ -243,6 +243,13 @@ def unwrap(decoded: DataFrame) -> DataFrame:
     ).select(*UNWRAPPED_COLUMNS)
 
 
+def landed_sales(messages: DataFrame) -> DataFrame:
+    """Sales rows as they land from change messages, each once, with the message's time as `landed_at`."""
+    decoded = decode_sales_envelopes(dedup_messages(messages.where(F.col("topic") == SALES_TOPIC)))
+    rows = decoded.where(~F.col("is_malformed") & ~F.col("is_tombstone") & F.col("op").isin("c", "r", "u"))
+    return rows.select(*schemas.CDC_SALES.fieldNames(), F.col("timestamp").alias("landed_at"))
+
+
 def sales_changes(messages: DataFrame) -> DataFrame:
     """Per sales message: key, ordering (partition, offset), delete flag and image.
 

@@ -14,15 +14,19 @@ CUSTOMER_TRACKED = [
 ]
 
 
+def version_per_time(versions: DataFrame, key: str, tracked: Sequence[str], ts: str, stamp: str) -> DataFrame:
+    """Per (key, ts) the row with the greatest load stamp."""
+    return latest_per_key(versions.select(key, ts, stamp, *tracked), [key, ts], [stamp])
+
+
 def change_rows(
     versions: DataFrame, key: str, tracked: Sequence[str], ts: str, stamp: str
 ) -> DataFrame:
     """Versions that change at least one tracked attribute (NULL equals NULL).
 
-    Per (key, ts) the row with the greatest load stamp is the version; a
-    version equal to the one before it in `ts` order starts no row.
+    A version equal to the one before it in `ts` order starts no row.
     """
-    per_time = latest_per_key(versions.select(key, ts, stamp, *tracked), [key, ts], [stamp])
+    per_time = version_per_time(versions, key, tracked, ts, stamp)
     w = Window.partitionBy(key).orderBy(ts)
     same = F.lit(True)
     for c in tracked:
@@ -60,3 +64,28 @@ def scd2_update(
     untouched = history.join(touched_keys, key, "left_anti")
     redone = scd2(versions.join(touched_keys, key, "left_semi"), key, tracked, ts, stamp)
     return untouched.unionByName(redone.select(*history.columns))
+
+
+def attach_versions(
+    events: DataFrame, versions: DataFrame, key: str, at: str, since: str, columns: Sequence[str], spread: int = 1024
+) -> DataFrame:
+    """Add the columns that each event's key had at the event's time `at`.
+
+    Versions hold from their time `since` on, that instant included, until the
+    key's next one. Events and versions are merged in time order and the last
+    version is carried forward, so a key costs its events plus its versions,
+    not their product. Events without key, without time or before the first
+    version get NULLs; those without key are spread over `spread` groups.
+    """
+    rows = events.drop(*columns)
+    nobody = F.struct(F.lit(None).cast(dict(versions.dtypes)[key]).alias("key"), F.pmod(F.xxhash64(*rows.columns), F.lit(spread)).alias("part"))
+    known = lambda c: F.struct(F.col(c).alias("key"), F.lit(0).cast("bigint").alias("part"))
+    version = F.struct(*columns)
+    events_side = rows.select(
+        F.struct("*").alias("_event"), F.when(F.col(key).isNull(), nobody).otherwise(known(key)).alias("_key"), F.col(at).alias("_time")
+    )
+    versions_side = versions.where(F.col(key).isNotNull()).select(known(key).alias("_key"), F.col(since).alias("_time"), version.alias("_version"))
+    both = events_side.unionByName(versions_side, allowMissingColumns=True)
+    order = Window.partitionBy("_key").orderBy("_time", F.col("_version").isNull())
+    held = F.last("_version", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return both.withColumn("_held", held).where(F.col("_event").isNotNull()).select("_event.*", *(F.col(f"_held.{c}").alias(c) for c in columns))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 from math import ceil, log2
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shoplake import schemas
 from shoplake.functions.columns import day_range, gross_profit, inventory_status, literal, mean_as_double
@@ -104,6 +104,16 @@ def merge_summary(target: DataFrame, source: DataFrame, as_of: datetime | Column
     )
 
 
+def revenue_by_tier(fact: DataFrame) -> DataFrame:
+    """Transactions, customers, revenue and profit per UTC day and the fact's loyalty tier; NULL day and tier are groups."""
+    return fact.groupBy(F.to_date("transaction_date").alias("sale_date"), "loyalty_tier").agg(
+        F.count_distinct("transaction_id").alias("transactions"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("total_amount").alias("revenue"),
+        F.sum("gross_profit").alias("gross_profit"),
+    )
+
+
 def customer_profile(customers: DataFrame, staged: DataFrame, as_of: datetime) -> DataFrame:
     """One row per staged customer with lifetime figures and recency.
 
@@ -200,6 +210,62 @@ def trailing_day(sales: DataFrame, as_of: datetime) -> DataFrame:
     return sales.where(F.col("transaction_date") >= literal(as_of - timedelta(days=1)))
 
 
+def refresh_schedule(
+    landed: DataFrame, stores: DataFrame, products: DataFrame, first: datetime, last: datetime,
+    every: timedelta = timedelta(minutes=5), window: timedelta = timedelta(days=1),
+) -> DataFrame:
+    """What each refresh of the dashboard found and showed, from `first` to `last`.
+
+    `landed` is sales with the time `landed_at` at which each became visible.
+    A refresh takes up what has landed since the one before and shows the
+    sales of the `window` before it, as far as their store and product are
+    known. A sale so enters at the first refresh after it landed and leaves at
+    the first one more than a window after it was made. Both are counted where
+    they happen, and running totals over the refreshes give what each one
+    showed: every sale is read once, however many refreshes it was part of.
+    """
+    step = every // timedelta(microseconds=1)
+    refreshes = (last - first) // every  # numbered from 0
+    since_first = lambda ts: F.unix_micros(ts) - F.unix_micros(literal(first))
+    steps = lambda micros: ((micros - F.pmod(micros, F.lit(step))) / step).cast("bigint")  # whole ones, exactly
+    enters = F.greatest(-steps(-since_first("landed_at")), F.lit(0))
+    leaves = steps(since_first("transaction_date") + window // timedelta(microseconds=1)) + 1
+    known = landed.join(stores.select("store_id", F.lit(True).alias("_store")), "store_id", "left")
+    known = known.join(products.select("product_id", F.lit(True).alias("_product")), "product_id", "left")
+    rows = known.select(
+        enters.alias("enters"), leaves.alias("leaves"), "quantity", "total_amount",
+        (F.col("_store") & F.col("_product")).alias("known"),
+    ).where(F.col("enters") <= refreshes)
+    late = F.coalesce(F.col("leaves") <= F.col("enters"), F.lit(False))
+    shows = F.coalesce(F.col("known") & (F.col("leaves") > F.col("enters")), F.lit(False))
+    change = lambda refresh, new, sign: F.struct(refresh.alias("refresh"), F.lit(new).alias("new"), F.lit(sign).alias("sign"))
+    moves = F.when(shows, F.array(change(F.col("enters"), 1, 1), change(F.col("leaves"), 0, -1))).otherwise(F.array(change(F.col("enters"), 1, 0)))
+    moves = rows.select(late.alias("late"), "quantity", "total_amount", F.explode(moves).alias("m")).select("late", "quantity", "total_amount", "m.*")
+    changes = moves.where(F.col("refresh") <= refreshes).groupBy("refresh").agg(
+        F.sum("new").alias("new_rows"),
+        F.count_if(F.col("late") & (F.col("new") == 1)).alias("late_rows"),
+        F.sum("sign").alias("rows"),
+        F.sum(F.col("quantity") * F.col("sign")).alias("units"),
+        F.sum(F.when(F.col("quantity").isNotNull(), F.col("sign"))).alias("with_units"),
+        F.sum(F.col("total_amount") * F.col("sign")).alias("amount"),
+        F.sum(F.when(F.col("total_amount").isNotNull(), F.col("sign"))).alias("with_amount"),
+    )
+    # One row per refresh: the schedule sets how many there are, not the sales.
+    schedule = landed.sparkSession.range(refreshes + 1).withColumnRenamed("id", "refresh").join(changes, "refresh", "left")
+    none = F.lit(0).cast("bigint")
+    total = lambda c: F.coalesce(F.sum(c).over(Window.orderBy("refresh")), none)
+    time = F.timestamp_micros(F.unix_micros(literal(first)) + F.col("refresh") * step)
+    return schedule.select(
+        time.alias("refresh_time"),
+        (time - F.lit(window)).alias("window_start"),
+        F.coalesce("new_rows", none).alias("new_rows"),
+        F.coalesce("late_rows", none).alias("late_rows"),
+        total("rows").alias("shown_rows"),
+        F.when(total("with_units") > 0, total("units")).alias("units_sold"),
+        F.when(total("with_amount") > 0, total("amount")).cast("decimal(20,2)").alias("revenue"),
+    )
+
+
 def store_sales_summary(sales: DataFrame) -> DataFrame:
     """Revenue and a plain (non-distinct) transaction count per store."""
     return sales.groupBy("store_id").agg(

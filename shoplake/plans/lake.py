@@ -10,7 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplake import schemas
 from shoplake.config import DEFAULT_AS_OF, configure
 from shoplake.functions.columns import literal
-from shoplake.operators import marts
+from shoplake.operators import cdc, marts
+from shoplake.plans.common import Sources
+from shoplake.plans.messages import CDC_HOURLY_LANDING_SQL
 from shoplake.sources import lake
 
 
@@ -69,3 +71,33 @@ def repeat_refresh(
     clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
     writer = clock.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     return writer.trigger(processingTime=interval).start()
+
+
+def dashboard_refresh_schedule(
+    spark: SparkSession, source_dir: str, first: datetime = datetime(2023, 1, 24, 0, 5), last: datetime = datetime(2023, 2, 1)
+) -> DataFrame:
+    """What every five-minute refresh of the dashboard found, missed and showed while sales kept landing.
+
+    It answers whether the refreshes keep up: sales that land more than a day
+    after they were made are never shown.
+    """
+    src = Sources(spark, source_dir)
+    return marts.refresh_schedule(cdc.landed_sales(src.sales_messages), src.stores, src.products, first, last)
+
+
+# DuckDB check SQL: every refresh recomputed from the sales that had landed by then.
+DASHBOARD_REFRESH_SCHEDULE_SQL = f"""
+WITH landed AS ({CDC_HOURLY_LANDING_SQL.strip().replace("SELECT a_transaction_id", 'SELECT "timestamp" AS landed_at, a_transaction_id')}),
+ticks AS (SELECT unnest(generate_series(TIMESTAMP '2023-01-24 00:05:00', TIMESTAMP '2023-02-01 00:00:00', INTERVAL 5 MINUTE)) AS t),
+rows AS (
+  SELECT timezone('UTC', landed_at) AS landed_at, transaction_date, quantity, total_amount,
+         store_id IN (SELECT store_id FROM stores) AND product_id IN (SELECT product_id FROM products) AS known
+  FROM landed)
+SELECT t AS refresh_time, t - INTERVAL 1 DAY AS window_start,
+       count(landed_at) FILTER (landed_at > t - INTERVAL 5 MINUTE OR t = TIMESTAMP '2023-01-24 00:05:00') AS new_rows,
+       count(landed_at) FILTER ((landed_at > t - INTERVAL 5 MINUTE OR t = TIMESTAMP '2023-01-24 00:05:00')
+                        AND transaction_date < t - INTERVAL 1 DAY) AS late_rows,
+       count(landed_at) FILTER (known AND transaction_date >= t - INTERVAL 1 DAY) AS shown_rows,
+       sum(quantity) FILTER (known AND transaction_date >= t - INTERVAL 1 DAY) AS units_sold,
+       sum(total_amount) FILTER (known AND transaction_date >= t - INTERVAL 1 DAY) AS revenue
+FROM ticks LEFT JOIN rows ON landed_at <= t GROUP BY t"""

@@ -11,6 +11,7 @@ from shoplake.config import DEFAULT_AS_OF, DEFAULT_DS, day_start, next_day, read
 from shoplake.functions.columns import literal
 from shoplake.operators import marts
 from shoplake.operators.dedup import staged_customers, staged_inventory, staged_sales
+from shoplake.operators.history import CUSTOMER_TRACKED, attach_versions, version_per_time
 from shoplake.plans.common import (
     FACT_SQL,
     STAGED_CUSTOMERS_SQL,
@@ -20,6 +21,7 @@ from shoplake.plans.common import (
     lake_folder,
     write_and_read,
 )
+from shoplake.plans.staging import CUSTOMER_SCD2_SQL
 
 
 def build_fact(src: Sources, tiers: bool = True) -> DataFrame:
@@ -104,6 +106,19 @@ def product_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.product_metrics(src.products, fact)
 
 
+def revenue_by_tier_at_sale(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily revenue and profit per loyalty tier that customers held when they bought.
+
+    The fact shows the tier of today, which credits a customer's old purchases
+    to a tier they reached later.
+    """
+    src = Sources(spark, source_dir)
+    fact = build_fact(src, tiers=False).select("transaction_id", "customer_id", "total_amount", "gross_profit", "transaction_date")
+    versions = version_per_time(src.customers_staging, "customer_id", CUSTOMER_TRACKED, "last_updated", "_etl_loaded_at")
+    held = attach_versions(fact, versions, "customer_id", "transaction_date", "last_updated", ["loyalty_tier"])
+    return marts.revenue_by_tier(held)
+
+
 def fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged sales missing from the fact, with the reasons."""
     src = Sources(spark, source_dir)
@@ -274,6 +289,15 @@ SELECT p.product_id, p.product_name, p.product_category, coalesce(per.transactio
        per.units_sold, per.revenue, per.gross_profit, per.last_sale_date
 FROM products p LEFT JOIN per ON p.product_id = per.product_id"""
 
+REVENUE_BY_TIER_AT_SALE_SQL = f"""
+WITH {STAGED_SALES_SQL}, {STAGED_CUSTOMERS_SQL}, {FACT_SQL}, history AS ({CUSTOMER_SCD2_SQL})
+SELECT CAST(timezone('UTC', f.transaction_date) AS DATE) AS sale_date, h.loyalty_tier,
+       count(DISTINCT f.transaction_id) AS transactions, count(DISTINCT f.customer_id) AS customers,
+       sum(f.total_amount) AS revenue, sum(f.gross_profit) AS gross_profit
+FROM fact f LEFT JOIN history h ON f.customer_id = h.customer_id AND h.valid_from <= f.transaction_date
+                               AND (h.valid_to > f.transaction_date OR h.valid_to IS NULL)
+GROUP BY 1, 2"""
+
 FACT_RECONCILIATION_SQL = f"""
 WITH {STAGED_SALES_SQL}
 SELECT transaction_id, store_id, product_id, total_amount,
