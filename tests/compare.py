@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "sales_staging", "customers_staging", "inventory_staging", "products", "stores",
-    "store_day_summary", "sales_messages",
+    "store_day_summary", "sales_messages", "product_corrections", "store_corrections",
 ]
 
 
