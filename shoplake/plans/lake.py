@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -11,7 +12,7 @@ from shoplake import schemas
 from shoplake.config import DEFAULT_AS_OF, configure
 from shoplake.functions.columns import literal
 from shoplake.operators import cdc, marts
-from shoplake.plans.common import Sources
+from shoplake.plans.common import Sources, lake_folder
 from shoplake.plans.messages import CDC_HOURLY_LANDING_SQL
 from shoplake.sources import lake
 
@@ -73,6 +74,31 @@ def repeat_refresh(
     return writer.trigger(processingTime=interval).start()
 
 
+def create_lake_tables(spark: SparkSession, source_dir: str, lake_dir: str | None = None, database: str | None = None) -> DataFrame:
+    """Set up the lake's sales, customer and inventory tables from what has landed; returns their rows per partition.
+
+    Without `database` the tables go to a new one, an empty lake. Running
+    again changes nothing, which the second call here shows: it finds all tables there.
+    """
+    src = Sources(spark, source_dir)
+    root = lake_folder(spark, "create_lake_tables", lake_dir)
+    if database is None:
+        database = f"lake_{uuid.uuid4().hex}"
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{root}/database'")
+    landed = {"sales": src.sales_staging, "customer": src.customers_staging, "inventory": src.inventory_staging}
+    for _ in range(2):
+        lake.create_lake_tables(spark, landed, f"{root}/tables", database)
+    return lake.partition_counts(spark, database)
+
+
+CREATE_LAKE_TABLES_SQL = """
+SELECT 'sales' AS table_name, year(timezone('UTC', transaction_date)) AS year, month(timezone('UTC', transaction_date)) AS month,
+       day(timezone('UTC', transaction_date)) AS day, count(*) AS row_count FROM sales_staging GROUP BY ALL
+UNION ALL SELECT 'customer', NULL, NULL, NULL, count(*) FROM customers_staging
+UNION ALL
+SELECT 'inventory', year(timezone('UTC', last_updated)), month(timezone('UTC', last_updated)), NULL, count(*) FROM inventory_staging GROUP BY ALL"""
+
+
 def dashboard_refresh_schedule(
     spark: SparkSession, source_dir: str, first: datetime = datetime(2023, 1, 24, 0, 5), last: datetime = datetime(2023, 2, 1)
 ) -> DataFrame:

@@ -8,8 +8,10 @@ keeps no transaction log.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -20,30 +22,44 @@ from shoplake.functions.columns import literal
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
-# Columns of the bronze tables and the folders their writers lay them out in.
-BRONZE_TABLES = {
-    "sales": (schemas.SALES, "year INT, month INT, day INT"),
-    "customer": (schemas.CUSTOMER, "extract_date STRING"),
-    "inventory": (schemas.INVENTORY, "year INT, month INT, extract_date STRING"),
+# Each table of the lake: its declared columns, and the time that its folders go by with how fine they are.
+LAKE_TABLES = {
+    "sales": (schemas.SALES, "transaction_date", ("year", "month", "day")),
+    "customer": (schemas.CUSTOMER, None, ()),
+    "inventory": (schemas.INVENTORY, "last_updated", ("year", "month")),
 }
+DATE_PARTS = {"year": F.year, "month": F.month, "day": F.dayofmonth}
 
 
-def create_lake_tables(spark: SparkSession, root: str, prefix: str = "bronze_", fmt: str = "parquet") -> dict[str, str]:
-    """Create the typed bronze tables over the lake's folders, each only if it is absent.
+def create_lake_tables(spark: SparkSession, landed: dict[str, DataFrame], root: str, database: str = "default", fmt: str = "parquet") -> list[str]:
+    """Create the typed, partitioned tables of LAKE_TABLES that the catalog lacks, filled with all landed rows.
 
-    Returns their names in the catalog. `spark.catalog.recoverPartitions(name)`
-    makes folders visible that were written since.
+    `landed` has the landing table of each. A table that exists keeps its
+    definition and rows. A new one enters the catalog after its rows are
+    written, to a folder of its own under `root`, so a job that stops midway
+    leaves no half-filled table and the next run creates it afresh. Rows
+    without date go to the partition of NULLs. Returns the names of the tables created.
     """
-    names = {}
-    for table, (schema, folders) in BRONZE_TABLES.items():
-        names[table] = f"{prefix}{table}"
-        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-        parts = ", ".join(part.split()[0] for part in folders.split(", "))
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {names[table]} ({columns}, {folders}) USING {fmt} "
-            f"PARTITIONED BY ({parts}) LOCATION '{root}/bronze/{table}'"
-        )
-    return names
+    created = []
+    for table, (schema, time, parts) in LAKE_TABLES.items():
+        name = f"{database}.{table}"
+        if spark.catalog.tableExists(name):
+            continue
+        rows = schemas.conform(landed[table], schema).withColumns({p: DATE_PARTS[p](time) for p in parts})
+        writer = (rows.hint("rebalance", *parts) if parts else rows).write.format(fmt).option("path", f"{root}/{table}/{uuid.uuid4().hex}")
+        (writer.partitionBy(*parts) if parts else writer).saveAsTable(name)
+        created.append(name)
+    return created
+
+
+def partition_counts(spark: SparkSession, database: str = "default") -> DataFrame:
+    """Rows per partition of each lake table: table_name, year, month, day (NULL where a table has no such folders), row_count."""
+    counts = []
+    for table, (_, _, parts) in LAKE_TABLES.items():
+        folders = [F.col(p) if p in parts else F.lit(None).cast("int").alias(p) for p in DATE_PARTS]
+        rows = spark.table(f"{database}.{table}").select(F.lit(table).alias("table_name"), *folders)
+        counts.append(rows.groupBy("table_name", *DATE_PARTS).agg(F.count("*").alias("row_count")))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def _replace_folder(df: DataFrame, folder: str) -> None:

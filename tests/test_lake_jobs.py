@@ -63,19 +63,21 @@ def test_refresh_repeats_until_stopped(spark, scratch):
     assert read_table(spark, f"{scratch}/board") is not None
 
 
-def test_typed_tables_are_created_once_and_find_new_folders(spark, scratch):
-    prefix = f"t{Path(scratch).name.replace('-', '_')}_"
-    for _ in range(2):
-        names = lake.create_lake_tables(spark, scratch, prefix)
-    ds = datetime(2023, 1, 9).date()
-    lake.write_bronze_sales(_sales(spark, [("a", 5, 9, 9)]), scratch, ds)
-    spark.catalog.recoverPartitions(names["sales"])
-    table = spark.table(names["sales"])
-    assert table.columns == [*schemas.SALES_COLUMNS, "year", "month", "day"]
-    assert [(r.transaction_id, r.year, r.month, r.day) for r in table.collect()] == [("a", 2023, 1, 9)]
-    assert spark.table(names["customer"]).count() == spark.table(names["inventory"]).count() == 0
-    for name in names.values():
-        spark.sql(f"DROP TABLE {name}")
+def test_existing_lake_table_is_left_alone(spark, scratch):
+    database = f"d{Path(scratch).name.replace('-', '_')}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch}/database'")
+    spark.sql(f"CREATE TABLE {database}.customer (customer_id STRING, note STRING) USING parquet LOCATION '{scratch}/own'")
+    spark.sql(f"INSERT INTO {database}.customer VALUES ('C1', 'kept')")
+    landed = {"sales": _sales(spark, [("a", 5, 9, 9), ("a", 5, 9, 9)]), "customer": spark.createDataFrame([], schemas.CUSTOMERS_LANDING),
+              "inventory": spark.createDataFrame([], schemas.INVENTORY_LANDING)}
+    assert lake.create_lake_tables(spark, landed, scratch, database) == [f"{database}.sales", f"{database}.inventory"]
+    assert lake.create_lake_tables(spark, landed, scratch, database) == []
+    assert [tuple(r) for r in spark.table(f"{database}.customer").collect()] == [("C1", "kept")]
+    sales, stock = spark.table(f"{database}.sales"), spark.catalog.listColumns(f"{database}.inventory")
+    assert [(f.name, f.dataType) for f in sales.schema][:9] == [(f.name, f.dataType) for f in schemas.SALES]
+    assert [(r.transaction_id, r.year, r.month, r.day) for r in sales.collect()] == [("a", 2023, 1, 9)] * 2
+    assert [c.name for c in stock if c.isPartition] == ["year", "month"]
+    spark.sql(f"DROP DATABASE {database} CASCADE")
 
 
 def test_incremental_facts_by_sale_time_and_by_load_time(spark, scratch):
