@@ -11,11 +11,12 @@ from shoplake.config import DEFAULT_AS_OF, DEFAULT_DS, read_table, replace_table
 from shoplake.functions.columns import day_range, literal
 from shoplake.operators import marts, quality
 from shoplake.operators.dedup import latest_per_key, staged_customers
-from shoplake.operators.upsert import keyed_upsert, replace_by_key
+from shoplake.operators.upsert import replace_by_key
 from shoplake.plans.common import Sources, lake_folder
 from shoplake.plans.marts import _read_summary, _summary_target, merge_day_into
 from shoplake.sources import lake
 from shoplake.sources.extract import daily_extract
+from shoplake.sources.keyed import read_keyed, upsert_keyed
 
 
 def daily_sales_extract(spark: SparkSession, source_dir: str, ds: date = DEFAULT_DS) -> DataFrame:
@@ -48,7 +49,7 @@ def _land(spark: SparkSession, bronze: str, landing: str, ds: date, loaded_at: d
 
 def _stage(spark, landing_path, staged_path, key, columns, tie_break, loaded_at):
     """Upsert the rows of one load. Dates may run in any order, and again."""
-    landing, target = spark.read.parquet(landing_path), read_table(spark, staged_path)
+    landing, target = spark.read.parquet(landing_path), read_keyed(spark, staged_path)
     this_load = F.col("_etl_loaded_at") == literal(loaded_at)
     batch = landing.where(this_load)
     if target is not None:
@@ -57,11 +58,9 @@ def _stage(spark, landing_path, staged_path, key, columns, tie_break, loaded_at)
             # A key that the corrected day no longer has falls back to its row of another day.
             keys = before.select(key).distinct()
             batch = batch.unionByName(landing.where(~this_load).join(keys, key, "left_semi"))
-            target = target.where(~this_load)
     batch = latest_per_key(batch, key, ["_etl_loaded_at", SOURCE_STAMP, *tie_break]).select(*columns)
-    merged = keyed_upsert(target, batch, key, ["_etl_loaded_at", SOURCE_STAMP])
-    replace_table(merged, staged_path)
-    return spark.read.parquet(staged_path)
+    upsert_keyed(spark, staged_path, batch, key, ["_etl_loaded_at", SOURCE_STAMP], goes=this_load)
+    return read_keyed(spark, staged_path)
 
 
 def daily_batch_run(

@@ -7,13 +7,15 @@ from decimal import Decimal
 from pathlib import Path
 
 import compare
+import pytest
 from pyspark.sql import functions as F
 
 from shoplake import schemas
 from shoplake.config import read_table
 from shoplake.operators import cdc
 from shoplake.plans import lake as lake_jobs, staging
-from shoplake.sources import lake
+from shoplake.sources import lake, replace
+from shoplake.sources.keyed import BUCKETS, read_keyed, upsert_keyed
 from shoplake.streaming import jobs
 from shoplake.streaming.sources import file_stream
 
@@ -80,6 +82,35 @@ def test_existing_lake_table_is_left_alone(spark, scratch):
     spark.sql(f"DROP DATABASE {database} CASCADE")
 
 
+def test_small_batch_leaves_most_buckets_alone(spark, scratch):
+    path, order = f"{scratch}/staged", ["_etl_loaded_at"]
+    upsert_keyed(spark, path, _sales(spark, [(f"T{i}", 1, 9, 9) for i in range(500)] + [(None, 1, 9, 9)] * 2), "transaction_id", order)
+    files = lambda: {p: p.stat().st_mtime_ns for p in Path(path).rglob("*.parquet")}
+    before = files()
+    upsert_keyed(spark, path, _sales(spark, [("T1", 7, 9, 10), ("T2", 7, 9, 8), ("new", 7, 9, 10)]), "transaction_id", order)
+    assert len(before) == BUCKETS and len(before.items() & files().items()) >= BUCKETS - 3
+    amounts = {r.transaction_id: r.total_amount for r in read_keyed(spark, path).collect()}
+    assert (len(amounts), amounts["T1"], amounts["T2"], amounts["new"]) == (502, 7, 1, 7)
+
+
+@pytest.mark.parametrize("step", ["_mark", "finish_replacement"])
+def test_staging_run_that_broke_off_loses_no_row(spark, sf_small, scratch, monkeypatch, step):
+    landing = spark.read.parquet(f"{sf_small}/sales_staging.parquet")
+    stage = lambda rows, path: staging.incremental_stage(spark, rows, path, "transaction_id", schemas.SALES_LANDING.fieldNames(), [])
+    early = landing.where("_etl_loaded_at < '2023-01-10'")
+    whole, path = compare.spark_rows(stage(landing, f"{scratch}/whole")), f"{scratch}/staged"
+    first = compare.spark_rows(stage(early, path))
+    with monkeypatch.context() as broken:
+        broken.setattr(replace, step, lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            stage(landing, path)
+    assert not compare.diff(compare.spark_rows(spark.read.parquet(path).drop("_bucket")), first)
+    if step == "finish_replacement":  # as if old folders had gone and none had taken their place
+        for folder in list(Path(path).glob("_bucket=*"))[:5]:
+            shutil.rmtree(folder)
+    assert not compare.diff(compare.spark_rows(stage(landing, path)), whole)
+
+
 def test_incremental_facts_by_sale_time_and_by_load_time(spark, scratch):
     # "late" is sold before the newest loaded sale but arrives after it; "fixed" is corrected by the second load.
     rows = [("fixed", 5, 9, 10), ("fixed", 7, 9, 20), ("late", 1, 8, 20), ("new", 2, 19, 20)]
