@@ -12,6 +12,7 @@ CUSTOMER_TRACKED = [
     "first_name", "last_name", "email", "phone", "address", "city", "state", "zip_code",
     "registration_date", "loyalty_tier",
 ]
+STOCK_TRACKED = ["product_id", "store_id", "quantity", "min_stock_level", "max_stock_level"]
 
 
 def version_per_time(versions: DataFrame, key: str, tracked: Sequence[str], ts: str, stamp: str) -> DataFrame:
@@ -46,26 +47,10 @@ def close_ranges(changes: DataFrame, key: str, ts: str) -> DataFrame:
 
 
 def scd2(versions: DataFrame, key: str, tracked: Sequence[str], ts: str, stamp: str) -> DataFrame:
-    """Full type 2 history from all versions (keeps the internal stamp column)."""
+    """Full type 2 history from all versions (keeps the load stamp)."""
     return close_ranges(change_rows(versions, key, tracked, ts, stamp), key, ts)
 
 
-def scd2_update(
-    history: DataFrame, new_versions: DataFrame, versions: DataFrame, key: str, tracked: Sequence[str], ts: str, stamp: str
-) -> DataFrame:
-    """Apply new versions to an existing history.
-
-    Keys without new versions keep their rows as they are. Keys with new ones
-    are ranged again from all their `versions`, since the history no longer has
-    those that changed nothing when they came but do once a late one lies
-    before them. The result equals a full rebuild.
-    """
-    touched_keys = new_versions.select(key).distinct()
-    untouched = history.join(touched_keys, key, "left_anti")
-    redone = scd2(versions.join(touched_keys, key, "left_semi"), key, tracked, ts, stamp)
-    return untouched.unionByName(redone.select(*history.columns))
-
-
 def attach_versions(
     events: DataFrame, versions: DataFrame, key: str, at: str, since: str, columns: Sequence[str], spread: int = 1024
 ) -> DataFrame:

@@ -7,13 +7,14 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import compare
 from pyspark.sql import functions as F
 
 from shoplake import schemas
 from shoplake.functions.columns import is_valid_json
-from shoplake.operators.history import scd2, scd2_update
+from shoplake.operators.history import scd2
 from shoplake.plans import batch, quality
-from shoplake.sources import lake
+from shoplake.sources import histories, lake
 from shoplake.streaming import jobs
 from shoplake.streaming.sources import file_stream
 
@@ -69,14 +70,29 @@ def test_time_bounds_do_not_follow_the_machine(sf_small):
     assert run("America/New_York") == run("UTC")
 
 
-def test_late_version_between_equal_ones(spark):
-    at = lambda d: datetime(2023, 1, d)
-    row = lambda tier, d, loaded: ("C1", tier, at(d), at(loaded))
+def test_closed_history_rows_stay_where_they_are(spark, scratch):
+    at = lambda month, d: datetime(2023, month, d)
     table = lambda *rows: spark.createDataFrame(rows, "k string, tier string, ts timestamp, stamp timestamp")
-    early, late = table(row("A", 1, 2), row("A", 5, 6)), table(row("B", 3, 7))
-    history = scd2(early, "k", ["tier"], "ts", "stamp")
-    got = scd2_update(history, late, early.unionByName(late), "k", ["tier"], "ts", "stamp")
-    assert [r.tier for r in got.orderBy("valid_from").collect()] == ["A", "B", "A"]
+    path, landed = f"{scratch}/history", None
+    files = lambda: {p.relative_to(path).parts[0]: p.stat().st_mtime_ns for p in Path(path).rglob("*.parquet")}
+
+    def load(*rows):
+        nonlocal landed
+        new = table(*rows)
+        landed = new if landed is None else landed.unionByName(new)
+        rewritten = histories.update_history(spark, path, landed, new, "k", ["tier"], "ts", "stamp")
+        history = histories.read_history(spark, path).drop("_closed")
+        assert not compare.diff(compare.spark_rows(history), compare.spark_rows(scd2(landed, "k", ["tier"], "ts", "stamp").select(history.columns)))
+        return rewritten
+
+    load(("C1", "A", at(1, 1), at(1, 2)), ("C1", "B", at(2, 1), at(2, 2)), ("C2", "A", at(1, 1), at(1, 2)), ("C2", "B", at(2, 5), at(2, 6)))
+    before = files()
+    rewritten = load(("C1", "C", at(3, 1), at(3, 2)), ("C1", "C", at(3, 5), at(3, 6)))
+    assert "2023-03" in rewritten and "2023-02" not in rewritten
+    assert files()["_closed=2023-02"] == before["_closed=2023-02"]
+    # A late version between two equal ones opens a row, and an exact repeat changes nothing.
+    assert "2023-03" in load(("C1", "B", at(3, 3), at(4, 1)))
+    assert load(("C1", "B", at(3, 3), at(4, 1))) == []
 
 
 def test_monitor_returns_its_own_run(spark, sf_small, scratch):
