@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplake import schemas
 from shoplake.config import read_table, remove_folder, written_copy
-from shoplake.functions.columns import hour_folders
+from shoplake.functions.columns import hour_folders, mean_as_double
 from shoplake.operators import cdc
 
 
@@ -143,8 +143,11 @@ def live_dashboard(
     """Hourly figures per store and category, kept current as sales stream in.
 
     Distinct transactions are exact: a streaming aggregate cannot count
-    distinct values, so each group keeps the set of its ids and reports its
-    size. No watermark is set, so late rows still count and every hour stays.
+    distinct values, so ids pass a deduplication first, which keeps one state
+    entry for each id of a group, and then count as one each beside the rows'
+    own figures. A new id adds an entry and touches no other; with RocksDB as
+    state store (`spark.sql.streaming.stateStore.providerClass`) they need not
+    fit in memory. No watermark is set, so late rows still count and every hour stays.
     Each trigger's changed groups are upserted into the output table, whose
     day partitions are the only ones rewritten.
     """
@@ -154,22 +157,18 @@ def live_dashboard(
         .join(stores.select("store_id", "store_name", "region"), "store_id")
         .join(products.select("product_id", "product_category"), "product_id")
     )
-    agg = joined.groupBy(
-        F.date_trunc("hour", "transaction_date").alias("sale_hour"),
-        "store_id", "store_name", "region", "product_category",
-    ).agg(
-        F.size(F.collect_set("transaction_id")).cast("bigint").alias("transactions"),
+    group_key = ["sale_hour", "store_id", "store_name", "region", "product_category"]
+    rows = joined.withColumn("sale_hour", F.date_trunc("hour", "transaction_date"))
+    ids = rows.where(F.col("transaction_id").isNotNull()).select(*group_key, "transaction_id").dropDuplicates()
+    counted = ids.select(*group_key, F.lit(1).alias("new_id")).unionByName(
+        rows.select(*group_key, "quantity", "total_amount"), allowMissingColumns=True
+    )
+    agg = counted.groupBy(*group_key).agg(
+        F.count("new_id").alias("transactions"),
         F.sum("quantity").alias("units_sold"),
         F.sum("total_amount").alias("revenue"),
-        F.sum("total_amount").alias("_amount_sum"),
-        F.count("total_amount").alias("_amount_n"),
-    ).select(
-        "sale_hour", "store_id", "store_name", "region", "product_category",
-        "transactions", "units_sold", "revenue",
-        (F.col("_amount_sum").cast("double") / F.col("_amount_n")).alias("avg_transaction_value"),
-        F.to_date("sale_hour").alias("sale_day"),
-    )
-    group_key = ["sale_hour", "store_id", "store_name", "region", "product_category"]
+        mean_as_double("total_amount").alias("avg_transaction_value"),
+    ).withColumn("sale_day", F.to_date("sale_hour"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         with written_copy(batch, "dashboard_batch") as changed:
