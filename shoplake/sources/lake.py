@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from shoplake import schemas
-from shoplake.config import day_start, materialize, next_day, read_table
+from shoplake.config import day_start, materialize, next_day, read_table, written_copy
 from shoplake.functions.columns import literal
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
@@ -284,33 +284,30 @@ def compact_table(
     return dst
 
 
-def retention_cleanup(
-    spark: SparkSession,
-    path: str,
-    staging_path: str,
-    ts_col: str,
-    cutoff: datetime,
-    schema: T.StructType | None = None,
-) -> str:
-    """Keep only rows at or after `cutoff` in a day-partitioned sales folder.
+def retention_cleanup(spark: SparkSession, table: str, time: str, cutoff: datetime) -> int:
+    """Remove rows with `time` before `cutoff` from a managed table with year, month and day folders.
 
-    Whole expired days are skipped by partition pruning; retained rows are
-    first copied to `staging_path` (a folder this job creates), then the table
-    is rewritten from that copy, so day folders left empty disappear and no
-    read depends on files being replaced.
+    Days that end before the cutoff are dropped as partitions, which deletes
+    their files unread. Only the day that the cutoff falls in is rewritten, if
+    it has older rows. Rows without time stay. Returns the number of days dropped.
     """
-    ts = F.col(ts_col)
-    folder_day = F.make_date("year", "month", "day")
-    keep = lake_scan(spark, path, schema).where(
-        (folder_day.isNull() | (folder_day >= F.lit(cutoff.date())))
-        & (ts.isNull() | (ts >= literal(cutoff)))
-    )
-    keep.write.mode("overwrite").partitionBy("year", "month", "day").parquet(staging_path)
-    copy = lake_scan(spark, staging_path, schema)
-    copy.repartition("year", "month", "day").write.mode("overwrite").partitionBy(
-        "year", "month", "day"
-    ).parquet(path)
-    return path
+    days = {}
+    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():  # one row a day
+        parts = [part.split("=")[1] for part in row[0].split("/")]
+        if all(part.isdigit() for part in parts):
+            days[date(*map(int, parts))] = "(year = {}, month = {}, day = {})".format(*parts)
+    expired = [folder for day, folder in sorted(days.items()) if day < cutoff.date()]
+    for i in range(0, len(expired), 100):
+        folders = ", ".join(f"PARTITION {folder}" for folder in expired[i : i + 100])
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {folders}")
+    if cutoff.date() in days:
+        folder, rows = days[cutoff.date()], spark.table(table)
+        today = rows.where(F.make_date("year", "month", "day") == F.lit(cutoff.date())).drop("year", "month", "day")
+        old = F.coalesce(F.col(time) < literal(cutoff), F.lit(False))
+        if not today.where(old).isEmpty():
+            with written_copy(today.where(~old), "retained") as kept:
+                spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION {folder} SELECT * FROM {{kept}}", kept=kept)
+    return len(expired)
 
 
 def backfill_bronze_sales(sales: DataFrame, root: str, first: date, last: date) -> str:

@@ -65,6 +65,23 @@ def test_refresh_repeats_until_stopped(spark, scratch):
     assert read_table(spark, f"{scratch}/board") is not None
 
 
+def test_retention_rewrites_only_the_day_of_the_cutoff(spark, scratch):
+    database = f"r{Path(scratch).name.replace('-', '_')}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch}'")
+    rows = _sales(spark, [("old", 5, 7, 9), ("noon", 5, 9, 9), ("new", 5, 10, 9), ("dateless", 5, 9, 9)])
+    evening = F.when(F.col("transaction_id") == "noon", F.lit(datetime(2023, 1, 9, 20))).otherwise(F.col("transaction_date"))
+    rows = rows.unionByName(rows.where("transaction_id = 'noon'").withColumns({"transaction_id": F.lit("evening"), "transaction_date": evening}))
+    rows = rows.withColumn("transaction_date", F.expr("if(transaction_id = 'dateless', null, transaction_date)"))
+    rows = rows.withColumns({p: f("transaction_date") for p, f in lake.DATE_PARTS.items()})
+    rows.write.partitionBy("year", "month", "day").saveAsTable(f"{database}.sales")
+    folder = Path(scratch, "sales/year=2023/month=1")
+    kept = [p.stat().st_mtime_ns for p in folder.glob("day=10/*.parquet")]
+    assert lake.retention_cleanup(spark, f"{database}.sales", "transaction_date", datetime(2023, 1, 9, 15)) == 1
+    assert {r.transaction_id for r in spark.table(f"{database}.sales").collect()} == {"evening", "new", "dateless"}
+    assert not Path(folder, "day=7").exists() and kept == [p.stat().st_mtime_ns for p in folder.glob("day=10/*.parquet")]
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
 def test_existing_lake_table_is_left_alone(spark, scratch):
     database = f"d{Path(scratch).name.replace('-', '_')}"
     spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch}/database'")
