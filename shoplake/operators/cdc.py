@@ -106,6 +106,32 @@ def dedup_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(MESSAGE_ID)
 
 
+def topic_monitor(messages: DataFrame) -> DataFrame:
+    """What arrived per topic and partition, what is missing, repeated or unreadable, and how recent it is.
+
+    Each message counts once however often it was delivered; `redelivered`
+    counts the copies beyond the first. The offsets missing between the first
+    and the last follow from their number, so none has to be generated. Values
+    are judged before anything is shuffled and then left behind.
+    """
+    flags = message_flags(messages).select(*MESSAGE_ID, "timestamp", "is_tombstone", "is_malformed")
+    each = flags.groupBy(*MESSAGE_ID).agg(
+        F.count("*").alias("copies"), F.max("timestamp").alias("timestamp"),
+        F.max("is_tombstone").alias("is_tombstone"), F.max("is_malformed").alias("is_malformed"),
+    )
+    first, last, n = F.min("offset"), F.max("offset"), F.count("*")
+    return each.groupBy("topic", "partition").agg(
+        n.alias("messages"),
+        (F.sum("copies") - n).alias("redelivered"),
+        first.alias("first_offset"),
+        last.alias("last_offset"),
+        (last - first + 1 - n).alias("missing_offsets"),
+        F.count_if("is_tombstone").alias("tombstones"),
+        F.count_if("is_malformed").alias("invalid_values"),
+        F.max("timestamp").alias("last_message_time"),
+    )
+
+
 def message_flags(messages: DataFrame) -> DataFrame:
     """Add is_tombstone (NULL value) and is_malformed (value present but not JSON)."""
     return messages.withColumns(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from shoplake import schemas
 
@@ -58,3 +58,14 @@ def staged_inventory(inventory_landing: DataFrame) -> DataFrame:
     """Latest landed row per inventory_id by load stamp, then count time."""
     df = schemas.conform(inventory_landing, schemas.INVENTORY_LANDING)
     return latest_per_key(df, "inventory_id", ["_etl_loaded_at", "last_updated"])
+
+
+def valid_count() -> Column:
+    """True for a stock row whose quantity can be one."""
+    return F.col("quantity").isNotNull() & (F.col("quantity") >= 0)
+
+
+def latest_counts(inventory_landing: DataFrame) -> DataFrame:
+    """Latest valid count per stock item by count time, then load stamp."""
+    rows = schemas.conform(inventory_landing, schemas.INVENTORY_LANDING)
+    return latest_per_key(rows.where(valid_count()), "inventory_id", ["last_updated", "_etl_loaded_at"])

@@ -163,6 +163,23 @@ def store_inventory(inventory: DataFrame, products: DataFrame, stores: DataFrame
     )
 
 
+def stock_cover(counts: DataFrame, sales: DataFrame, as_of: datetime, days: int = 28) -> DataFrame:
+    """How many days the stock of each store and product lasts at the rate of sale of the last `days`.
+
+    Stock and sales are summed per pair before they meet. Pairs with stock
+    only have sold 0, pairs with sales only have unknown stock; the cover is
+    NULL without stock figure or where returns outweigh sales.
+    """
+    pair = ["store_id", "product_id"]
+    recent = (F.col("transaction_date") >= literal(as_of - timedelta(days=days))) & (F.col("transaction_date") < literal(as_of))
+    known = F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
+    stock = counts.where(known).groupBy(*pair).agg(F.sum("quantity").alias("on_hand"))
+    sold = sales.where(recent & known).groupBy(*pair).agg(F.sum("quantity").alias("sold"))
+    units = F.coalesce("sold", F.lit(0).cast("bigint"))
+    cover = F.when(units > 0, F.col("on_hand") * days / units)
+    return stock.join(sold, pair, "full").select(*pair, "on_hand", units.alias("units_sold"), cover.cast("double").alias("days_of_cover"))
+
+
 DASHBOARD_COLUMNS = [
     "sale_hour", "store_id", "store_name", "region", "product_category",
     "transactions", "units_sold", "revenue", "avg_transaction_value",

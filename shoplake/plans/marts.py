@@ -10,7 +10,7 @@ from shoplake import schemas
 from shoplake.config import DEFAULT_AS_OF, DEFAULT_DS, day_start, next_day, read_table
 from shoplake.functions.columns import literal
 from shoplake.operators import marts
-from shoplake.operators.dedup import staged_customers, staged_inventory, staged_sales
+from shoplake.operators.dedup import latest_counts, staged_customers, staged_inventory, staged_sales
 from shoplake.operators.history import CUSTOMER_TRACKED, attach_versions, version_per_time
 from shoplake.plans.common import (
     FACT_SQL,
@@ -21,7 +21,7 @@ from shoplake.plans.common import (
     lake_folder,
     write_and_read,
 )
-from shoplake.plans.staging import CUSTOMER_SCD2_SQL
+from shoplake.plans.staging import CUSTOMER_SCD2_SQL, SILVER_INVENTORY_SQL
 
 
 def build_fact(src: Sources, tiers: bool = True) -> DataFrame:
@@ -78,6 +78,12 @@ def dim_store_inventory(spark: SparkSession, source_dir: str, lake_dir: str | No
     return write_and_read(dim, path)
 
 
+def stock_cover(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Days that the stock on hand lasts per store and product, for restocking."""
+    src = Sources(spark, source_dir)
+    return marts.stock_cover(latest_counts(src.inventory_staging), staged_sales(src.sales_staging), as_of)
+
+
 def hourly_sales_dashboard(
     spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -262,6 +268,17 @@ SELECT i.inventory_id, i.product_id, i.store_id, i.quantity AS current_quantity,
        i.last_updated
 FROM staged_inventory i JOIN products p ON i.product_id = p.product_id JOIN stores s ON i.store_id = s.store_id"""
 
+STOCK_COVER_SQL = f"""
+WITH {STAGED_SALES_SQL},
+stock AS (SELECT store_id, product_id, sum(quantity) AS on_hand FROM ({SILVER_INVENTORY_SQL}) GROUP BY 1, 2),
+sold AS (
+  SELECT store_id, product_id, sum(quantity) AS units FROM staged_sales
+  WHERE transaction_date >= TIMESTAMPTZ '2023-01-04 00:00:00+00' AND transaction_date < TIMESTAMPTZ '2023-02-01 00:00:00+00'
+  GROUP BY 1, 2)
+SELECT store_id, product_id, on_hand, coalesce(units, 0) AS units_sold,
+       CASE WHEN units > 0 THEN on_hand * 28 / CAST(units AS DOUBLE) END AS days_of_cover
+FROM stock FULL JOIN sold USING (store_id, product_id) WHERE store_id IS NOT NULL AND product_id IS NOT NULL"""
+
 _DASHBOARD_SELECT = """
 SELECT date_trunc('hour', timezone('UTC', s.transaction_date)) AS sale_hour, s.store_id, st.store_name,
        st.region, p.product_category,

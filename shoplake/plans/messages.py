@@ -65,11 +65,21 @@ def pos_message_ingest(spark: SparkSession, source_dir: str, lake_dir: str | Non
 
 
 def sales_json_messages(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Sales rows as unkeyed JSON messages, written to a text sink and read back."""
-    root = lake_folder(spark, "sales_json_messages", lake_dir)
+    """Sales rows as unkeyed JSON messages, written to a text sink and read back.
+
+    The sink has a folder for each topic and one JSON object a line, which any
+    producer can replay into a broker.
+    """
+    path = f"{lake_folder(spark, 'sales_json_messages', lake_dir)}/topics"
     msgs = cdc.sales_json_messages(Sources(spark, source_dir).sales_staging)
-    msgs.write.mode("overwrite").parquet(f"{root}/topics/pos_sales_raw")
-    return spark.read.parquet(f"{root}/topics/pos_sales_raw").select("topic", "key", "value")
+    msgs.select("topic", "value").write.mode("overwrite").partitionBy("topic").option("lineSep", "\n").text(path)
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(F.col("topic").cast("string").alias("topic"), F.lit(None).cast("string").alias("key"), "value")
+
+
+def message_topic_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Health of each topic partition: messages, redeliveries, gaps, tombstones, unreadable values, last message."""
+    return cdc.topic_monitor(Sources(spark, source_dir).sales_messages)
 
 
 def cdc_route(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -174,6 +184,14 @@ def schema_evolution_read(spark: SparkSession, folder: str) -> DataFrame:
 # DuckDB check SQL for the jobs above.
 MESSAGE_DEDUP_SQL = "SELECT DISTINCT * FROM sales_messages"
 
+MESSAGE_TOPIC_MONITOR_SQL = """
+WITH each AS (SELECT topic, partition, "offset", value, "timestamp", count(*) AS copies FROM sales_messages GROUP BY ALL)
+SELECT topic, partition, count(*) AS messages, sum(copies) - count(*) AS redelivered, min("offset") AS first_offset,
+       max("offset") AS last_offset, max("offset") - min("offset") + 1 - count(*) AS missing_offsets,
+       count(*) FILTER (value IS NULL) AS tombstones, count(*) FILTER (NOT json_valid(value)) AS invalid_values,
+       max("timestamp") AS last_message_time
+FROM each GROUP BY 1, 2"""
+
 CDC_ROUTE_SQL = """
 SELECT * FROM sales_messages WHERE topic IN ('shopdb.retail.sales', 'shopdb.retail.inventory')"""
 

@@ -1,11 +1,17 @@
 """Streams survive a restart, and the approximate dashboard stays within bounds."""
 
+import json
+from collections import Counter
+from datetime import datetime
+from decimal import Decimal
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 import compare
 from shoplake import schemas
 from shoplake.operators import cdc
-from shoplake.plans import marts
+from shoplake.plans import marts, messages
 from shoplake.streaming import jobs
 from shoplake.streaming.sources import file_stream
 
@@ -65,3 +71,13 @@ def test_approximate_dashboard_within_bounds(spark, data_dir):
     assert set(a) == set(e)
     for k, n in e.items():
         assert abs(a[k] - n) <= (1 if n < 20 else 0.05 * n), (k, a[k], n)
+
+
+def test_messages_of_sales_are_written_one_json_object_a_line(spark, sf_small, scratch):
+    back = messages.sales_json_messages(spark, sf_small, scratch)
+    lines = [line for p in Path(scratch, "topics/topic=pos.sales.raw").glob("*.txt") for line in p.read_text("utf-8").split("\n") if line]
+    sales = spark.read.parquet(f"{sf_small}/sales_staging.parquet").drop("_etl_loaded_at")
+    written = Counter(tuple(json.loads(line, parse_float=Decimal).values()) for line in lines)
+    as_json = lambda v: v.isoformat() if isinstance(v, datetime) else v
+    assert written == Counter(tuple(map(as_json, r)) for r in sales.collect())
+    assert back.columns == ["topic", "key", "value"] and Counter(r.value for r in back.collect()) == Counter(lines)
