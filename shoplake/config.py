@@ -67,7 +67,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
     try:
         return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
     except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no file in it
             raise
         return None
 
@@ -109,9 +109,3 @@ def written_copy(df: DataFrame, job: str) -> Iterator[DataFrame]:
     df.write.parquet(path)
     yield df.sparkSession.read.parquet(path)
     remove_folder(df.sparkSession, path)
-
-
-def replace_table(df: DataFrame, path: str) -> None:
-    """Replace the table at `path` with `df`, which may read that same table."""
-    with written_copy(df, "replace") as copy:
-        copy.write.mode("overwrite").parquet(path)

@@ -7,12 +7,12 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from shoplake import schemas
-from shoplake.config import DEFAULT_AS_OF, DEFAULT_DS, read_table, replace_table
+from shoplake.config import DEFAULT_AS_OF, DEFAULT_DS, read_table
 from shoplake.functions.columns import day_range, literal
 from shoplake.operators import marts, quality
 from shoplake.operators.dedup import latest_per_key, staged_customers
-from shoplake.operators.upsert import replace_by_key
 from shoplake.plans.common import Sources, lake_folder
+from shoplake.plans.corrections import read_fact, upsert_day
 from shoplake.plans.marts import _read_summary, _summary_target, merge_day_into
 from shoplake.sources import lake
 from shoplake.sources.extract import daily_extract
@@ -122,12 +122,8 @@ def daily_batch_run(
 
     fact_path = f"{root}/marts/fact_sales"
     fact_new = marts.fact_sales(stg_sales, products, stores, staged_customers(stg_cust_full))
-    fact_target = read_table(spark, fact_path)
-    on_day = day_range("transaction_date", ds)  # a load holds the sales of its day
-    fresh = fact_new.where(on_day)
-    fact = fresh if fact_target is None else replace_by_key(fact_target.where(~on_day), fresh, "transaction_id")
-    replace_table(fact, fact_path)
-    fact = spark.read.parquet(fact_path)
+    upsert_day(spark, fact_path, fact_new.where(day_range("transaction_date", ds)), ds)  # a load holds the sales of its day
+    fact = read_fact(spark, fact_path)
 
     merge_day_into(spark, summary_path, marts.day_summary(fact, ds), ds, as_of)
 

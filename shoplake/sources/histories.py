@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplake.config import materialize, read_table
 from shoplake.operators.history import scd2
-from shoplake.sources.replace import finish_replacement, replace_folders
+from shoplake.sources.replace import finish_replacement, replace_folders, write_folders
 
 FOLDER = "_closed"
 CURRENT_FOLDERS = 16
@@ -45,8 +45,7 @@ def update_history(
     columns = [key, *tracked, "valid_from", "valid_to", "is_current"]
     history = read_history(spark, path)
     if history is None:
-        whole = _in_folders(scd2(landed, key, tracked, ts, stamp).select(*columns), key)
-        whole.hint("rebalance", FOLDER).write.mode("overwrite").partitionBy(FOLDER).parquet(path)
+        write_folders(_in_folders(scd2(landed, key, tracked, ts, stamp).select(*columns), key), path, FOLDER)
         return []
     history = history.select(*columns, FOLDER)
     keys = new.select(key).distinct()

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shoplake.config import read_table, written_copy
-from shoplake.operators.upsert import keyed_upsert
-from shoplake.sources.replace import finish_replacement, replace_folders
+from shoplake.operators.upsert import keyed_upsert, replace_by_key
+from shoplake.sources.replace import finish_replacement, replace_folders, write_folders
 
 BUCKET = "_bucket"
 BUCKETS = 64
@@ -28,18 +28,27 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
     return None if table is None else table.drop(BUCKET)
 
 
+def _in_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+
+
+def write_keyed(rows: DataFrame, path: str, key: str, buckets: int = BUCKETS) -> None:
+    """Start the table at `path` anew with these rows."""
+    write_folders(_in_bucket(rows, key, buckets), path, BUCKET, "0")
+
+
 def upsert_keyed(
-    spark: SparkSession, path: str, batch: DataFrame, key: str, order_by: Sequence[str], goes: Column | None = None, buckets: int = BUCKETS
+    spark: SparkSession, path: str, batch: DataFrame, key: str, order_by: Sequence[str] = (), goes: Column | None = None, buckets: int = BUCKETS
 ) -> None:
     """Merge a batch into the table at `path`: per key the row that is greatest in `order_by` stays.
 
-    Stored rows for which `goes` is true leave the table first. Rows with a
-    NULL key never match; each distinct one is kept once. `buckets` must stay
-    the same for a table's whole life.
+    Without `order_by` the batch's row replaces the stored one. Stored rows
+    for which `goes` is true leave the table first. Rows with a NULL key never
+    match and are added, with `order_by` each distinct one once. `buckets`
+    must stay the same for a table's whole life.
     """
     finish_replacement(spark, path, BUCKET)
-    in_bucket = lambda df: df.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    with written_copy(in_bucket(batch), "batch") as batch:
+    with written_copy(_in_bucket(batch, key, buckets), "batch") as batch:
         target = read_table(spark, path)
         touched = batch.select(BUCKET)
         if target is not None and goes is not None:
@@ -50,5 +59,6 @@ def upsert_keyed(
         if target is not None:
             target = target.where(F.col(BUCKET).isin(touched))
             target = (target if goes is None else target.where(~F.coalesce(goes, F.lit(False)))).drop(BUCKET)
-        merged = in_bucket(keyed_upsert(target, batch.drop(BUCKET), key, order_by))
-        replace_folders(merged, path, BUCKET, touched or [0])
+        batch = batch.drop(BUCKET)
+        merged = keyed_upsert(target, batch, key, order_by) if order_by else batch if target is None else replace_by_key(target, batch, key)
+        replace_folders(_in_bucket(merged, key, buckets), path, BUCKET, touched or [0])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoplake import schemas
 from shoplake.functions.columns import is_valid_json
 from shoplake.operators.history import scd2
-from shoplake.plans import batch, quality
+from shoplake.plans import batch, marts, messages, quality, staging
 from shoplake.sources import histories, lake
 from shoplake.streaming import jobs
 from shoplake.streaming.sources import file_stream
@@ -52,6 +52,13 @@ def test_day_without_rows(spark, sf_small, scratch):
     assert batch.daily_batch_run(spark, sf_small, scratch, date(2031, 1, 1)).count() > 0
 
 
+def test_jobs_over_empty_tables(spark, scratch):
+    for name, schema in schemas.TABLE_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    jobs_ = (staging.stg_sales, staging.customer_scd2, staging.fact_sales_incremental, marts.revenue_by_tier_at_sale, marts.stock_cover, messages.message_topic_monitor)
+    assert [job(spark, scratch).count() for job in jobs_] == [0] * len(jobs_)
+
+
 def test_empty_rerun_clears_the_day(spark, sf_small, scratch):
     rows = batch.daily_sales_extract(spark, sf_small)
     for extract, left in ((rows, rows.count()), (rows.limit(0), 0)):
