@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 BROADCAST_SOURCES = 10_000  # sources whose rates are sent to every executor; beyond that the join shuffles
 
 
-def poisson_count(share: Column, steps: Column) -> Column:
-    """Invert a Poisson distribution: `share` lies in [0, 1), `steps` holds its cumulative shares from 0 on."""
-    return F.size(F.filter(steps, lambda s: s <= share))
+def poisson_count(share: Column, least: Column, steps: Column) -> Column:
+    """Invert a Poisson distribution at `share`, from 0 to 1: `steps` holds its cumulative shares from the count `least` on."""
+    return (least + F.size(F.filter(steps, lambda s: s <= share))).cast("int")
 
 
-def poisson_steps(rate: Column) -> Column:
-    """Cumulative shares of a Poisson distribution up to where the rest vanishes in double precision."""
-    last = F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int")
-    # Logarithms keep large rates from vanishing at 0.
-    first = F.struct((-rate).alias("log_p"), F.exp(-rate).alias("sum"), F.array(F.exp(-rate)).alias("steps"))
-
-    def add(so_far: Column, k: Column) -> Column:
-        log_p = so_far["log_p"] + F.log(rate) - F.log(k.cast("double"))
-        total = so_far["sum"] + F.exp(log_p)
-        return F.struct(log_p.alias("log_p"), total.alias("sum"), F.concat(so_far["steps"], F.array(total)).alias("steps"))
+def poisson_tables(rates: DataFrame) -> DataFrame:
+    """Add `_least` and `_steps` to rows with a `rate`: the cumulative shares of its Poisson distribution.
 
-    return F.aggregate(F.sequence(F.lit(1), last), first, add, lambda done: done["steps"])
+    They span the counts around the rate outside of which nothing is left in
+    double precision, so a table grows with the square root of its rate.
+    """
+    reach = 12 * F.sqrt("rate") + 20
+    counts = rates.select("*", F.explode(F.sequence(F.lit(0), F.ceil(F.col("rate") + reach).cast("int"))).alias("_k"))
+    order = Window.partitionBy("_source", "rate").orderBy("_k")
+    # Logarithms keep large rates from vanishing at 0.
+    log_p = F.sum(F.when(F.col("_k") == 0, -F.col("rate")).otherwise(F.log("rate") - F.log(F.col("_k").cast("double")))).over(order)
+    counts = counts.withColumn("_log_p", log_p).withColumn("_sum", F.sum(F.exp("_log_p")).over(order))
+    near = counts.where(F.col("_k") >= F.col("rate") - reach)
+    steps = F.transform(F.array_sort(F.collect_list(F.struct("_k", "_sum"))), lambda s: s["_sum"])
+    return near.groupBy("_source", "rate").agg(F.min("_k").alias("_least"), steps.alias("_steps"))
 
 
 def source_sizes(docs: DataFrame, source_col: str = "source", text_col: str = "text") -> DataFrame:
@@ -61,18 +64,18 @@ def mix_sources(
     if totals["weights"] is None:
         return docs.limit(0).withColumn("copy", F.lit(1))
     rate = F.col("weight") / totals["weights"] * totals["bytes"] * scale / F.col("size")
-    rates = rates.where("weight is not null").select("_source", poisson_steps(rate).alias("_steps"))
+    rates = poisson_tables(rates.where("weight is not null").select("_source", rate.alias("rate"))).drop("rate")
     if sizes.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
 
     key = F.xxhash64(F.col(id_col), F.col(text_col), F.lit(seed))
     share = F.shiftrightunsigned(key, 11) * F.lit(2.0**-53)
-    copies = poisson_count(share, F.col("_steps"))
+    copies = poisson_count(share, F.col("_least"), F.col("_steps"))
     drawn = docs.drop("copy").withColumn("_key", key).join(rates, F.col(source_col).eqNullSafe(F.col("_source")))
     drawn = drawn.withColumn("copy", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))))
     # Two hashes make a random order: one deals the rows out, the other sorts each part.
     dealt = drawn.withColumn("_order", F.xxhash64("_key", "copy")).repartition("_order").sortWithinPartitions(F.xxhash64("_order"))
-    return dealt.drop("_key", "_source", "_steps", "_order")
+    return dealt.drop("_key", "_source", "_least", "_steps", "_order")
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
