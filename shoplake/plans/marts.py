@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shoplake import schemas
 from shoplake.config import DEFAULT_AS_OF, DEFAULT_DS, day_start, next_day, read_table
 from shoplake.functions.columns import literal
-from shoplake.operators import marts
+from shoplake.operators import insights, marts
 from shoplake.operators.dedup import latest_counts, staged_customers, staged_inventory, staged_sales
 from shoplake.operators.history import CUSTOMER_TRACKED, attach_versions, version_per_time
 from shoplake.plans.common import (
@@ -84,6 +84,16 @@ def stock_cover(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_
     return marts.stock_cover(latest_counts(src.inventory_staging), staged_sales(src.sales_staging), as_of)
 
 
+def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each day's reported revenue changed, load by load, as late and corrected sales arrived."""
+    return insights.restatements(Sources(spark, source_dir).sales_staging)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which products customers buy together, for shelf placement and offers."""
+    return insights.bought_together(staged_sales(Sources(spark, source_dir).sales_staging))
+
+
 def hourly_sales_dashboard(
     spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -279,6 +289,43 @@ SELECT store_id, product_id, on_hand, coalesce(units, 0) AS units_sold,
        CASE WHEN units > 0 THEN on_hand * 28 / CAST(units AS DOUBLE) END AS days_of_cover
 FROM stock FULL JOIN sold USING (store_id, product_id) WHERE store_id IS NOT NULL AND product_id IS NOT NULL"""
 
+# The books after every load day, each built from all rows landed by then.
+REVENUE_RESTATEMENTS_SQL = """
+WITH days AS (SELECT DISTINCT CAST(timezone('UTC', _etl_loaded_at) AS DATE) AS load_date FROM sales_staging),
+landed AS (SELECT d.load_date AS book, s.* FROM days d JOIN sales_staging s ON CAST(timezone('UTC', s._etl_loaded_at) AS DATE) <= d.load_date),
+staged AS (
+  SELECT book, transaction_date, total_amount FROM (
+    SELECT *, row_number() OVER (PARTITION BY book, transaction_id ORDER BY _etl_loaded_at DESC, store_id DESC NULLS LAST, product_id DESC NULLS LAST,
+      customer_id DESC NULLS LAST, quantity DESC NULLS LAST, unit_price DESC NULLS LAST, total_amount DESC NULLS LAST,
+      transaction_date DESC NULLS LAST, payment_method DESC NULLS LAST) AS rn
+    FROM landed WHERE transaction_id IS NOT NULL) WHERE rn = 1
+  UNION ALL SELECT book, transaction_date, total_amount FROM (SELECT DISTINCT * FROM landed WHERE transaction_id IS NULL)),
+figures AS (
+  SELECT CAST(timezone('UTC', transaction_date) AS DATE) AS sale_date, book, count(*) AS sales, coalesce(sum(total_amount), 0) AS revenue
+  FROM staged GROUP BY 1, 2),
+every AS (
+  SELECT f.sale_date, d.load_date, coalesce(g.sales, 0) AS sales, coalesce(g.revenue, 0) AS revenue
+  FROM (SELECT DISTINCT sale_date FROM figures) f CROSS JOIN days d
+  LEFT JOIN figures g ON g.sale_date IS NOT DISTINCT FROM f.sale_date AND g.book = d.load_date),
+compared AS (
+  SELECT *, coalesce(lag(sales) OVER w, 0) AS sales_before, coalesce(lag(revenue) OVER w, 0) AS revenue_before
+  FROM every WINDOW w AS (PARTITION BY sale_date ORDER BY load_date))
+SELECT sale_date, load_date, sales, revenue, revenue - revenue_before AS revenue_change
+FROM compared WHERE sales != sales_before OR revenue != revenue_before"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH {STAGED_SALES_SQL},
+b AS (
+  SELECT DISTINCT customer_id, CAST(timezone('UTC', transaction_date) AS DATE) AS day, product_id FROM staged_sales
+  WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND transaction_date IS NOT NULL AND coalesce(quantity, 0) >= 0),
+c AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1),
+pairs AS (
+  SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS together
+  FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.day = y.day AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, together AS baskets_together, a.n AS baskets_a, z.n AS baskets_b,
+       CAST(together AS DOUBLE) * (SELECT count(*) FROM (SELECT DISTINCT customer_id, day FROM b)) / (CAST(a.n AS DOUBLE) * z.n) AS lift
+FROM pairs JOIN c a ON a.product_id = product_a JOIN c z ON z.product_id = product_b"""
+
 _DASHBOARD_SELECT = """
 SELECT date_trunc('hour', timezone('UTC', s.transaction_date)) AS sale_hour, s.store_id, st.store_name,
        st.region, p.product_category,
