@@ -35,20 +35,44 @@ ALPHABETS = (
 BINS = 100  # steps of the randomness figure from 0 to 1
 
 
-def _matches(text: Column, pattern: str, kind: int) -> Column:
-    """Leftmost matches that do not overlap, as (start, kind, end, found), in code points from 0."""
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """`then` of a value that is computed once, however often it is named."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Each value joined with all before it, for whole numbers from 0 and a join such as a sum or the greater one.
+
+    Appending to an array copies it, so blocks of about the root of the length
+    are worked out first and then joined with all blocks before them.
+    """
+    last = lambda done: F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0))
+    append = lambda done, x: F.concat(done, F.array(join(last(done), x)))
+    run = lambda part: F.aggregate(part, F.expr("cast(array() as array<int>)"), append)
+
+    def blocks(all_values: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(all_values))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(all_values), width), lambda first: run(F.slice(all_values, first, width)))
+
+    def joined(parts: Column) -> Column:
+        before = F.concat(F.array(F.lit(0)), run(F.transform(F.slice(parts, 1, F.size(parts) - 1), last)))
+        return F.flatten(F.zip_with(parts, before, lambda part, total: F.transform(part, lambda x: join(total, x))))
+
+    return F.when(F.size(values) > 0, _let(_let(values, blocks), joined)).otherwise(F.expr("cast(array() as array<int>)"))
+
+
+def _matches(text: Column, pattern: str, kind: int, length: Callable[[Column], Column]) -> Column:
+    """Leftmost matches that do not overlap, as (start, kind, end, found), counted from 0 in the unit of `length`."""
     found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     none = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,found:string>>)")
 
-    def add(so_far: Column, match: Column) -> Column:
-        start = so_far["at"] + F.char_length(match["between"])
-        end = start + F.char_length(match["found"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), match["found"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span)).alias("spans"))
+    def placed(all_found: Column) -> Column:
+        # The last part stands behind all matches.
+        steps = F.zip_with(all_found, F.slice(between, 1, F.size(all_found)), lambda match, gap: length(gap) + length(match))
+        span = lambda match, end: F.struct((end - length(match)).alias("start"), F.lit(kind).alias("kind"), end.alias("end"), match.alias("found"))
+        return F.zip_with(all_found, _running(steps, lambda a, b: a + b), span)
 
-    pairs = F.arrays_zip(found.alias("found"), F.slice(between, 1, F.size(found)).alias("between"))
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+    return F.when(text.rlike(pattern), _let(found, placed)).otherwise(none)
 
 
 def _normal_tail(z: Column) -> Column:
@@ -56,11 +80,6 @@ def _normal_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(F.least(1.5976 * z + 0.07056 * z * z * z, F.lit(700.0))))
 
 
-def _let(value: Column, then: Callable[[Column], Column]) -> Column:
-    """`then` of a value that is computed once, however often it is named."""
-    return F.transform(F.array(value), then)[0]
-
-
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, x: total + x)
 
@@ -112,20 +131,40 @@ def _tested(span: Column) -> Column:
     ))
 
 
-def scan_texts(text: Column) -> tuple[Column, Column]:
-    """Spans of known forms, as (start, kind, end) in order, and tested candidates that overlap none of them."""
-    assigned = F.filter(_matches(text, ASSIGNED, 1), lambda s: F.char_length(F.regexp_extract(s["found"], ASSIGNED, 2)) >= 8)
-    known = F.concat(assigned, _matches(text, ACCESS_KEY, 2), _matches(text, HEX, 3))
+def scan_texts(text: Column, length: Callable[[Column], Column] = F.char_length) -> tuple[Column, Column]:
+    """Spans of known forms, as (start, kind, end) in order, and all candidates, as `_matches` gives them."""
+    assigned = F.filter(_matches(text, ASSIGNED, 1, length), lambda s: F.char_length(F.regexp_extract(s["found"], ASSIGNED, 2)) >= 8)
+    known = F.concat(assigned, _matches(text, ACCESS_KEY, 2, length), _matches(text, HEX, 3, length))
     known = F.array_sort(F.transform(known, lambda s: F.struct(s["start"], s["kind"], s["end"])))
-    return known, _matches(text, CANDIDATE, 4)
+    return known, _matches(text, CANDIDATE, 4, length)
+
 
+def _apart(candidates: Column, known: Column) -> Column:
+    """Candidates that overlap no known span.
 
-def with_secret_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add `_known` and `_candidates` to each row; a null text has none."""
-    known, candidates = scan_texts(F.coalesce(F.col(text_col), F.lit("")))
+    In order of the candidates' ends and the known spans' starts, a candidate
+    is free if every known span before it ends by its start.
+    """
+    nothing = F.lit(None).cast("struct<start:int,kind:int,end:int,found:string>")
+    event = lambda at, known_first, end, span: F.struct(at.alias("at"), F.lit(known_first).alias("order"), end.alias("end"), span.alias("span"))
+    events = F.array_sort(F.concat(
+        F.transform(candidates, lambda c: event(c["end"], 0, F.lit(0), c)),
+        F.transform(known, lambda k: event(k["start"], 1, k["end"], nothing)),
+    ))
+    ends = lambda ordered: _running(ordered["end"], F.greatest)
+    free = lambda e, end: F.when(end <= e["span"]["start"], e["span"])
+    merged = _let(events, lambda ordered: F.filter(F.zip_with(ordered, ends(ordered), free), lambda c: c.isNotNull()))
+    return F.when((F.size(known) > 0) & (F.size(candidates) > 0), merged).otherwise(candidates)
+
+
+def with_secret_spans(docs: DataFrame, text_col: str = "text", length: Callable[[Column], Column] = F.char_length) -> DataFrame:
+    """Add `_known` and the tested `_candidates` that overlap none of them to each row; a null text has none.
+
+    Places count code points, or bytes if `length` is `octet_length`.
+    """
+    known, candidates = scan_texts(F.coalesce(F.col(text_col), F.lit("")), length)
     rows = docs.withColumn("_known", known).withColumn("_candidates", candidates)
-    free = lambda c: ~F.exists("_known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"]))
-    return rows.withColumn("_candidates", F.transform(F.filter("_candidates", free), _tested))
+    return rows.withColumn("_candidates", F.transform(_apart(F.col("_candidates"), F.col("_known")), _tested))
 
 
 def random_bounds(scanned: DataFrame, false_share: float = 0.05, least: float = 0.02) -> dict[int, int]:
@@ -184,19 +223,18 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secret
     are scanned twice, once for the bounds and once to redact, and never
     shuffled.
     """
-    scanned = with_secret_spans(docs, text_col)
+    scanned = with_secret_spans(docs, text_col, F.octet_length)
     spans, text = all_spans(random_bounds(scanned)), F.col(text_col)
 
-    def cut(so_far: Column, span: Column) -> Column:
-        apart = span["start"] >= so_far["at"]
-        kept = F.substring(text, so_far["at"] + 1, F.greatest(span["start"] - so_far["at"], F.lit(0)))
-        return F.struct(
-            F.greatest(so_far["at"], span["end"]).alias("at"),
-            F.when(apart, F.concat(so_far["text"], kept, F.lit(mark))).otherwise(so_far["text"]).alias("text"),
-        )
+    def cut(data: Column, ends: Column) -> Column:
+        part = lambda start, end: F.substring(data, start + 1, end - start).cast("string")
+        kept = lambda span, at: F.when(span["start"] >= at, F.concat(part(at, span["start"]), F.lit(mark))).otherwise("")
+        before = F.concat(F.array(F.lit(0)), F.slice(ends, 1, F.size(ends) - 1))
+        rest = part(F.element_at(ends, -1), F.octet_length(data))
+        return F.concat(F.array_join(F.zip_with("_spans", before, kept), ""), rest)
 
-    rest = lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.char_length(text)))
-    clean = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut, rest)
+    # Bytes are cut, since a place in them is found without reading what stands before it.
+    clean = _let(text.cast("binary"), lambda data: _let(_running(F.col("_spans.end"), F.greatest), lambda ends: cut(data, ends)))
     rows = scanned.withColumn("_spans", spans).withColumn(text_col, F.when(F.size("_spans") > 0, clean).otherwise(text))
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.when(F.size("_spans") > 0, F.char_length(text_col).cast("long")).otherwise(F.col("n_chars")))
