@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplake.config import materialize
 from shoplake.llm.batches import slices
@@ -137,9 +137,11 @@ def _compare(groups: DataFrame) -> DataFrame:
     """
     place = F.xxhash64("id", "sum", "start")
     kinds = groups.groupBy("core", "whole").agg(F.count("*").alias("copies"), F.min(place).alias("one"))
-    kinds = kinds.withColumn("kinds", F.count("*").over(Window.partitionBy("core"))).where("copies > 1 or kinds > 1")
+    # A passage with very many surroundings is counted in parts, and its rows of the join can be split.
+    shared = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    kinds = kinds.join(shared, "core", "left").where("copies > 1 or kinds is not null")
     found = groups.join(kinds, ["core", "whole"])
-    found = found.withColumn("repeated", F.col("copies") > 1).withColumn("open", (F.col("kinds") > 1) & (F.col("one") == place))
+    found = found.withColumn("repeated", F.col("copies") > 1).withColumn("open", F.col("kinds").isNotNull() & (F.col("one") == place))
     return found.where("repeated or open").select("id", "sum", "start", "windows", "anchor", "repeated", "open")
 
 
