@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from shoplake import schemas
-from shoplake.config import day_start, materialize, next_day, read_table, written_copy
+from shoplake.config import day_start, next_day, read_table, written_copy
 from shoplake.functions.columns import literal
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
@@ -175,6 +175,23 @@ LOADED_FILES = T.StructType(
         T.StructField("loaded_at", T.TimestampType()),
     ]
 )
+PENDING_FILES = T.StructType([*LOADED_FILES.fields, T.StructField("load", T.StringType())])
+
+
+def finish_load(spark: SparkSession, landing_path: str, log_path: str) -> None:
+    """Put a load that was written whole, but not yet into effect, into the landing table and the log.
+
+    Both get a folder named after the load, so doing this again after a stop
+    at any point replaces what is there instead of adding to it.
+    """
+    pending = read_table(spark, f"{landing_path}.next/files", PENDING_FILES)
+    first = None if pending is None else pending.first()
+    if first is None:
+        return
+    folder = f"load={first['load']}"
+    spark.read.parquet(f"{landing_path}.next/rows").write.mode("overwrite").parquet(f"{landing_path}/{folder}")
+    pending.drop("load").write.mode("overwrite").parquet(f"{log_path}/{folder}")
+    spark.createDataFrame([], PENDING_FILES).write.mode("overwrite").parquet(f"{landing_path}.next/files")
 
 
 def staging_load(
@@ -191,32 +208,31 @@ def staging_load(
     is skipped, so reloading it adds nothing. The file list and new log rows
     come from the hidden `_metadata` column; no file is listed on the driver.
     Returns the number of newly loaded files.
+
+    The rows are written beside the table first, then the list of their files
+    in one file, which says that they are complete. A load that stopped after
+    that is finished by the next one, and one that stopped before it left no
+    trace in the table. Each load has its own folder `load=` there. One load
+    of a landing table runs at a time.
     """
+    finish_load(spark, landing_path, log_path)
     paths = [files] if isinstance(files, str) else list(files)
     data_fields = [f for f in schema.fields if f.name != "_etl_loaded_at"]
+    source = ["file_path", "file_modification_time"]
     raw = (
         spark.read.schema(T.StructType(data_fields))
         .parquet(*paths)
-        .select(
-            *[f.name for f in data_fields],
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("file_modification_time"),
-        )
+        .select(*[f.name for f in data_fields], *[F.col(f"_metadata.{c}").alias(c) for c in source])
     )
     done = read_table(spark, log_path, LOADED_FILES)
-    if done is None:
-        done = spark.createDataFrame([], LOADED_FILES)
-    fresh = raw.join(done.select("file_path", "file_modification_time"), ["file_path", "file_modification_time"], "left_anti")
-    stamped = fresh.withColumn("_etl_loaded_at", literal(loaded_at))
-    # Materialise the batch once, so the data append and the log entry agree.
-    batch = materialize(stamped, "staging_load")
-    new_files = batch.select("file_path", "file_modification_time").distinct()
-    n = new_files.count()
-    if n:
-        schemas.conform(batch, schema).write.mode("append").parquet(landing_path)
-        new_files.withColumn("loaded_at", literal(loaded_at)).write.mode(
-            "append"
-        ).parquet(log_path)
+    fresh = raw if done is None else raw.join(done.select(source), source, "left_anti")
+    # Written once with the names of their files, so that the rows and the log agree.
+    with written_copy(fresh.withColumn("_etl_loaded_at", literal(loaded_at)), "staging_load") as batch:
+        new_files = batch.select(source).distinct().withColumns({"loaded_at": literal(loaded_at), "load": F.lit(uuid.uuid4().hex)})
+        schemas.conform(batch, schema).write.mode("overwrite").parquet(f"{landing_path}.next/rows")
+        new_files.coalesce(1).write.mode("overwrite").parquet(f"{landing_path}.next/files")
+    n = spark.read.schema(PENDING_FILES).parquet(f"{landing_path}.next/files").count()
+    finish_load(spark, landing_path, log_path)
     return n
 
 

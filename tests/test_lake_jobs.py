@@ -140,3 +140,27 @@ def test_incremental_facts_by_sale_time_and_by_load_time(spark, scratch):
     assert amounts(staging.fact_sales_load_watermark(spark, scratch)) == {"fixed": 7, "late": 1, "new": 2}
     loss = {r.transaction_id: r.status for r in staging.incremental_fact_loss(spark, scratch).collect()}
     assert loss == {"fixed": "stale", "late": "missing"}
+
+
+@pytest.mark.parametrize("written", [None, "rows", "log"])
+def test_load_that_broke_off_counts_once(spark, scratch, monkeypatch, written):
+    load = lambda day, hour: lake.staging_load(
+        spark, f"{scratch}/{day}", f"{scratch}/landing", f"{scratch}/log", datetime(2023, 1, 10, hour), schemas.SALES_LANDING
+    )
+    landed = lambda: sorted((r.transaction_id, r["_etl_loaded_at"].hour) for r in spark.read.parquet(f"{scratch}/landing").collect())
+    _sales(spark, [("a", 5, 9, 9)]).coalesce(1).write.parquet(f"{scratch}/first")
+    _sales(spark, [("b", 5, 9, 9), ("c", 6, 9, 9)]).coalesce(1).write.parquet(f"{scratch}/second")
+    assert load("first", 1) == 1 and load("first", 2) == 0 and landed() == [("a", 1)]
+
+    calls = []
+    monkeypatch.setattr(lake, "finish_load", lambda *paths: calls.append(paths))
+    assert load("second", 3) == 1 and landed() == [("a", 1)]
+    monkeypatch.undo()
+    # As if the job had been killed while it put the load into effect.
+    folder = f"load={spark.read.parquet(f'{scratch}/landing.next/files').first()['load']}"
+    if written:
+        spark.read.parquet(f"{scratch}/landing.next/rows").limit(1 if written == "rows" else 2).write.parquet(f"{scratch}/landing/{folder}")
+    if written == "log":
+        spark.read.parquet(f"{scratch}/landing.next/files").drop("load").write.parquet(f"{scratch}/log/{folder}")
+    assert load("second", 4) == 0 and load("first", 5) == 0
+    assert landed() == [("a", 1), ("b", 3), ("c", 3)] and spark.read.parquet(f"{scratch}/log").count() == 2
