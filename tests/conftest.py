@@ -25,7 +25,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     # Tests run in local mode; use a scratch checkpoint folder when none is set.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
+        session.sparkContext.setCheckpointDir(scratch)
     yield session
 
 
