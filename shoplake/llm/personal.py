@@ -168,6 +168,7 @@ def _written(spans: Column) -> Column:
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data of every document: how much of each kind that has a form of its own, and where all of it is."""
     found = find_personal(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS[:BASE], 1)]
+    of_kind = lambda k: F.filter("spans", lambda s: s["kind"] == k)  # a second argument of the inner one would be the position
+    counts = [F.size(of_kind(k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS[:BASE], 1)]
     base = F.filter("spans", lambda s: s["kind"] <= BASE)
     return found.select("doc_id", *counts, F.sha2(_written(base), 256).alias("base_sha256"), _written(F.col("spans")).alias("spans"))

@@ -1,11 +1,12 @@
 """Personal data found from anchors against plain searches with whole patterns."""
 
+import hashlib
 import re
 
 import pytest
 from hypothesis import given, settings, strategies as st
 
-from shoplake.llm.personal import BASE, KINDS, find_personal, mask_personal, personal_spans
+from shoplake.llm.personal import BASE, KINDS, document_personal_data, find_personal, mask_personal, personal_spans
 
 PATTERNS = (
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -53,3 +54,13 @@ def test_rows(documents):
     masked = {r.doc_id: r.text for r in mask_personal(documents(rows)).collect()}
     assert masked[1] is None and masked[4] == "é [email]" and masked[None] == "call [phone] or [email]"
     assert find_personal(documents([])).count() == 0
+
+
+def test_document_report_counts_each_kind(documents, scratch):
+    text = "joe@mail.example, ann@mail.example, 10.0.0.1, 4111 1111-1111 1111; call +49 30 1234567 or +49 30 7654321 or +49 30 1111111"
+    documents([(1, text), (2, None), (3, "10.0.0.1")]).write.parquet(f"{scratch}/documents.parquet")
+    rows = document_personal_data(documents([]).sparkSession, scratch).orderBy("doc_id").collect()
+    assert [tuple(r)[:5] for r in rows] == [(1, 2, 1, 1, 3), (2, 0, 0, 0, 0), (3, 0, 1, 0, 0)]
+    for row, t in zip(rows, (text, "", "10.0.0.1")):
+        written = ",".join(f"{KINDS[k - 1]}:{start}:{end}" for start, k, end in searched(t))
+        assert row.spans == written and row.base_sha256 == hashlib.sha256(written.encode()).hexdigest()
