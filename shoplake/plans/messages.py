@@ -14,14 +14,14 @@ from shoplake.operators.marts import DASHBOARD_COLUMNS
 from shoplake.plans.common import STAGED_SALES_SQL
 from shoplake.plans.common import Sources, lake_folder
 from shoplake.streaming import jobs
-from shoplake.streaming.sources import file_stream
+from shoplake.streaming.sources import file_stream, table_stream
 
 STREAM_START = datetime(2023, 1, 24)
 
 
 def message_stream(spark: SparkSession, source_dir: str, table: str = "sales_messages") -> DataFrame:
     """The message table of a source folder read as a stream of its files."""
-    return file_stream(spark, source_dir, schemas.MESSAGES, pattern=f"{table}.parquet")
+    return table_stream(spark, source_dir, table)
 
 
 def message_dedup(spark: SparkSession, source_dir: str) -> DataFrame:

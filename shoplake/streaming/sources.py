@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from shoplake import schemas
+from shoplake.sources.tables import table_path
+
 
 def file_stream(
     spark: SparkSession,
@@ -28,6 +31,15 @@ def file_stream(
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Stream the files of a source table, which may be one file or a folder of them.
+
+    The braces make the path a pattern: as a plain path, the stream's source would have to be a folder.
+    """
+    path = table_path(source_dir, f"{{{name}}}")
+    return spark.readStream.schema(schemas.TABLE_SCHEMAS[name]).parquet(path)
+
+
 def kafka_stream(
     spark: SparkSession, bootstrap_servers: str, topics: list[str], **options: str
 ) -> DataFrame:

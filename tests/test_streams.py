@@ -6,6 +6,7 @@ from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 import compare
@@ -81,3 +82,32 @@ def test_messages_of_sales_are_written_one_json_object_a_line(spark, sf_small, s
     as_json = lambda v: v.isoformat() if isinstance(v, datetime) else v
     assert written == Counter(tuple(map(as_json, r)) for r in sales.collect())
     assert back.columns == ["topic", "key", "value"] and Counter(r.value for r in back.collect()) == Counter(lines)
+
+
+def _folder_tables(spark, folder):
+    """Source tables as folders of several files. All rows are made up."""
+    image = lambda i: {"transaction_id": i, "store_id": 1, "product_id": "P1", "quantity": 1, "unit_price": "AMg=", "total_amount": "AMg=", "transaction_date": 1674640800000}
+    message = lambda topic, n, key, value: (topic, key and json.dumps({"payload": key}), value and json.dumps({"payload": value}), 0, n, datetime(2023, 1, 25))
+    sale = lambda n, i, value: message(cdc.SALES_TOPIC, n, {"transaction_id": i}, value)
+    rows = [sale(n, f"t{n}", {"op": "c", "after": image(f"t{n}")}) for n in range(6)] + [sale(6, "t5", None)]
+    rows += [message(cdc.INVENTORY_TOPIC, n, {"inventory_id": f"i{n % 2}"}, {"inventory_id": f"i{n % 2}", "quantity": n}) for n in range(4)]
+    rows += [message(cdc.SCHEMA_TOPIC, n, None, {"ddl": f"ALTER {n}", "ts_ms": 0}) for n in range(3)]
+    as_rows = lambda schema, dicts: [tuple(d.get(c) for c in schema.fieldNames()) for d in dicts]
+    sold = {"store_id": 1, "product_id": "P1", "quantity": 1, "unit_price": Decimal(2), "total_amount": Decimal(2), "transaction_date": datetime(2023, 1, 25, 10), "_etl_loaded_at": datetime(2023, 1, 26)}
+    tables = {
+        "sales_messages": (schemas.MESSAGES, rows),
+        "sales_staging": (schemas.SALES_LANDING, as_rows(schemas.SALES_LANDING, [sold | {"transaction_id": f"t{n}"} for n in range(8)])),
+        "stores": (schemas.STORES, as_rows(schemas.STORES, [{"store_id": 1}])),
+        "products": (schemas.PRODUCTS, as_rows(schemas.PRODUCTS, [{"product_id": "P1"}])),
+    }
+    for name, (schema, rows) in tables.items():
+        spark.createDataFrame(rows, schema).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+
+
+@pytest.mark.parametrize("job, columns, want", [
+    (messages.cdc_apply, ["transaction_id"], {(f"t{n}",) for n in range(5)}),
+])
+def test_tables_of_several_files_are_streamed_whole(spark, scratch, job, columns, want):
+    _folder_tables(spark, scratch)
+    rows = [tuple(r) for r in job(spark, scratch).select(*columns).collect()]
+    assert set(rows) == want and len(rows) == len(want)
