@@ -107,6 +107,7 @@ def _folder_tables(spark, folder):
 @pytest.mark.parametrize("job, columns, want", [
     (messages.cdc_apply, ["transaction_id"], {(f"t{n}",) for n in range(5)}),
     (messages.cdc_schema_changes, ["ddl"], {(f"ALTER {n}",) for n in range(3)}),
+    (messages.inventory_cdc_apply, ["inventory_id", "quantity"], {("i0", 2), ("i1", 3)}),
 ])
 def test_tables_of_several_files_are_streamed_whole(spark, scratch, job, columns, want):
     _folder_tables(spark, scratch)
