@@ -14,7 +14,7 @@ from shoplake.operators.marts import DASHBOARD_COLUMNS
 from shoplake.plans.common import STAGED_SALES_SQL
 from shoplake.plans.common import Sources, lake_folder
 from shoplake.streaming import jobs
-from shoplake.streaming.sources import file_stream, table_stream
+from shoplake.streaming.sources import table_stream
 
 STREAM_START = datetime(2023, 1, 24)
 
@@ -134,7 +134,7 @@ def stream_hourly_dashboard(spark: SparkSession, source_dir: str, lake_dir: str
     """Hourly dashboard kept current from the landed sales stream."""
     src = Sources(spark, source_dir)
     root = lake_folder(spark, "stream_hourly_dashboard", lake_dir)
-    sales = file_stream(spark, source_dir, schemas.SALES_LANDING, pattern="sales_staging.parquet")
+    sales = table_stream(spark, source_dir, "sales_staging")
     out = f"{root}/marts/hourly_dashboard"
     jobs.run_available(jobs.live_dashboard(sales, src.stores, src.products, out, f"{root}/_checkpoints/dashboard"))
     return spark.read.parquet(out).select(*DASHBOARD_COLUMNS)

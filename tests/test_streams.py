@@ -109,6 +109,7 @@ def _folder_tables(spark, folder):
     (messages.cdc_schema_changes, ["ddl"], {(f"ALTER {n}",) for n in range(3)}),
     (messages.inventory_cdc_apply, ["inventory_id", "quantity"], {("i0", 2), ("i1", 3)}),
     (messages.stream_batch_reconciliation, ["transaction_id", "status"], {(f"t{n}", "match" if n < 5 else "batch_only") for n in range(8)}),
+    (messages.stream_hourly_dashboard, ["transactions", "revenue"], {(8, Decimal(16))}),
 ])
 def test_tables_of_several_files_are_streamed_whole(spark, scratch, job, columns, want):
     _folder_tables(spark, scratch)
