@@ -48,17 +48,19 @@ def upsert_keyed(
     must stay the same for a table's whole life.
     """
     finish_replacement(spark, path, BUCKET)
+    target = read_table(spark, path)
+    if target is None:  # the batch becomes the table, so it is read once and needs no copy
+        rows = keyed_upsert(None, batch, key, order_by) if order_by else batch
+        return replace_folders(_in_bucket(rows, key, buckets), path, BUCKET)
     with written_copy(_in_bucket(batch, key, buckets), "batch") as batch:
-        target = read_table(spark, path)
         touched = batch.select(BUCKET)
-        if target is not None and goes is not None:
+        if goes is not None:
             touched = touched.union(target.where(goes).select(BUCKET))
         touched = [r[0] for r in touched.distinct().collect()]  # at most `buckets` numbers
-        if not touched and target is not None:
+        if not touched:
             return
-        if target is not None:
-            target = target.where(F.col(BUCKET).isin(touched))
-            target = (target if goes is None else target.where(~F.coalesce(goes, F.lit(False)))).drop(BUCKET)
+        target = target.where(F.col(BUCKET).isin(touched))
+        target = (target if goes is None else target.where(~F.coalesce(goes, F.lit(False)))).drop(BUCKET)
         batch = batch.drop(BUCKET)
-        merged = keyed_upsert(target, batch, key, order_by) if order_by else batch if target is None else replace_by_key(target, batch, key)
-        replace_folders(_in_bucket(merged, key, buckets), path, BUCKET, touched or [0])
+        merged = keyed_upsert(target, batch, key, order_by) if order_by else replace_by_key(target, batch, key)
+        replace_folders(_in_bucket(merged, key, buckets), path, BUCKET, touched)

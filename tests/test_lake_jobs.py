@@ -14,7 +14,7 @@ from shoplake import schemas
 from shoplake.config import read_table
 from shoplake.operators import cdc
 from shoplake.plans import lake as lake_jobs, staging
-from shoplake.sources import lake, replace
+from shoplake.sources import keyed, lake, replace
 from shoplake.sources.keyed import BUCKETS, read_keyed, upsert_keyed
 from shoplake.streaming import jobs
 from shoplake.streaming.sources import file_stream
@@ -110,6 +110,15 @@ def test_small_batch_leaves_most_buckets_alone(spark, scratch):
     assert (len(amounts), amounts["T1"], amounts["T2"], amounts["new"]) == (502, 7, 1, 7)
 
 
+def test_new_table_takes_its_first_batch_without_a_copy(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed, "written_copy", lambda *_: 1 / 0)
+    rows = [("T1", 1, 9, 9), ("T1", 2, 9, 10), ("T2", 3, 9, 9), (None, 4, 9, 9), (None, 4, 9, 9)]
+    upsert_keyed(spark, f"{scratch}/staged", _sales(spark, rows), "transaction_id", ["_etl_loaded_at"])
+    assert {(r.transaction_id, r.total_amount) for r in read_keyed(spark, f"{scratch}/staged").collect()} == {("T1", 2), ("T2", 3), (None, 4)}
+    upsert_keyed(spark, f"{scratch}/empty", _sales(spark, []), "transaction_id", ["_etl_loaded_at"])
+    assert read_keyed(spark, f"{scratch}/empty").count() == 0
+
+
 @pytest.mark.parametrize("step", ["_mark", "finish_replacement"])
 def test_staging_run_that_broke_off_loses_no_row(spark, sf_small, scratch, monkeypatch, step):
     landing = spark.read.parquet(f"{sf_small}/sales_staging.parquet")
