@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplake import schemas
+from shoplake.config import read_table
 from shoplake.functions.columns import literal
 from shoplake.operators import cdc
 from shoplake.operators.dedup import staged_sales
@@ -111,11 +112,12 @@ def cdc_hourly_landing(spark: SparkSession, source_dir: str, lake_dir: str | Non
 
 def _apply(spark, source_dir, lake_dir, job, key, changes, columns):
     root = lake_folder(spark, job, lake_dir)
-    state = f"{root}/lake/{job}"
-    q = jobs.apply_to_table(message_stream(spark, source_dir), state, f"{root}/_checkpoints/{job}",
-                            key=key, changes=changes)
-    jobs.run_available(q)
-    return cdc.current_rows(spark.read.parquet(state), columns)
+    state, stream = f"{root}/lake/{job}", message_stream(spark, source_dir)
+    jobs.run_available(jobs.apply_to_table(stream, state, f"{root}/_checkpoints/{job}", key=key, changes=changes))
+    table = read_table(spark, state)
+    if table is None:  # no message has changed anything yet
+        table = spark.createDataFrame([], changes(stream).schema)
+    return cdc.current_rows(table, columns)
 
 
 def cdc_apply(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
