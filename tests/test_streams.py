@@ -117,7 +117,7 @@ def test_tables_of_several_files_are_streamed_whole(spark, scratch, job, columns
     assert set(rows) == want and len(rows) == len(want)
 
 
-@pytest.mark.parametrize("job", [messages.cdc_apply, messages.cdc_schema_changes, messages.inventory_cdc_apply])
+@pytest.mark.parametrize("job", [messages.cdc_apply, messages.cdc_schema_changes, messages.inventory_cdc_apply, messages.stream_batch_reconciliation])
 def test_messages_of_other_topics_only_give_no_rows(spark, scratch, job):
     spark.createDataFrame([("made.up.topic", None, "{}", 0, 0, datetime(2023, 1, 25))], schemas.MESSAGES).write.parquet(f"{scratch}/sales_messages.parquet")
     spark.createDataFrame([], schemas.SALES_LANDING).write.parquet(f"{scratch}/sales_staging.parquet")
