@@ -11,10 +11,15 @@ Neighbouring windows mostly share their fate. They are therefore compared in
 groups: first all windows with the same anchor, the place inside them with the
 smallest name; then, where some agree and others do not, blocks of 16 windows;
 last, single windows. Only names are shuffled, and few of them.
+
+Passages that are too short to be removed are still worth knowing. Texts are
+also marked by names of strings of `MARK` words, the smallest name in every
+`PASSAGE` words, so that two texts with such a passage in common share a mark.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +33,8 @@ LENGTH = 400
 CORE = 128  # bytes of an anchor's own string
 BLOCK = 16
 PART = 1 << 22  # windows of a text that are worked on at a time
+MARK = 32  # words of a mark
+PASSAGE = 50  # words in a row that hold a mark for certain
 
 
 def _refine(names: np.ndarray, later: int) -> np.ndarray:
@@ -58,15 +65,57 @@ def _together(*parts: np.ndarray) -> np.ndarray:
     return total
 
 
-def _anchors(core: np.ndarray, windows: int) -> np.ndarray:
-    """For each window the place of its smallest core name, the first of equal ones."""
-    width, spot = LENGTH - CORE + 1, np.uint64((1 << 23) - 1)
-    least = core & ~spot | np.arange(len(core), dtype=np.uint64)
-    done = 1
+def _least(names: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every `width` names in a row."""
+    windows, done = len(names) - width + 1, 1
     while 2 * done <= width:
-        least = np.minimum(least[:-done], least[done:])
+        names = np.minimum(names[:-done], names[done:])
         done *= 2
-    return (np.minimum(least[:windows], least[width - done :][:windows]) & spot).astype(np.int64)
+    return np.minimum(names[:windows], names[width - done :][:windows])
+
+
+def _anchors(core: np.ndarray) -> np.ndarray:
+    """For each window the place of its smallest core name, the first of equal ones."""
+    spot = np.uint64((1 << 23) - 1)
+    least = _least(core & ~spot | np.arange(len(core), dtype=np.uint64), LENGTH - CORE + 1)
+    return (least & spot).astype(np.int64)
+
+
+_SPACE = re.compile(rb"\s")
+
+
+def _words(text: bytes) -> np.ndarray:
+    """A name for each word of a text, words being parted by ASCII white space."""
+    found, begin = [np.zeros(0, np.uint64)], 0
+    while begin < len(text):
+        space = _SPACE.search(text, begin + PART)
+        end = space.start() if space else len(text)
+        part = np.frombuffer(text, np.uint8, end - begin, begin)
+        place = np.flatnonzero((part != 32) & ((part < 9) | (part > 13)))
+        if len(place):
+            first = np.flatnonzero(np.diff(place, prepend=-2) > 1)
+            sizes = np.diff(first, append=len(place))
+            powers = np.cumprod(np.full(sizes.max(), 0x9E3779B97F4A7C15, np.uint64))
+            within = np.arange(len(place)) - np.repeat(first, sizes)
+            found.append(np.add.reduceat((part[place] + np.uint64(1)) * powers[within], first))
+        begin = end
+    return np.concatenate(found)
+
+
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different marks of each text."""
+    for batch in slices(batches):
+        marks, ids, sums = [np.zeros(0, np.uint64)], [], []
+        for doc in batch.to_pylist():
+            found = _words(doc["text"])
+            if len(found) < PASSAGE:
+                continue
+            for width in (1, 2, 4, 8, 16):
+                found = _refine(found, width)
+            marks.append(np.unique(_least(found, PASSAGE - MARK + 1)))
+            ids += [doc["id"]] * len(marks[-1])
+            sums += [doc["sum"]] * len(marks[-1])
+        yield pa.record_batch({"mark": np.concatenate(marks).view(np.int64), "id": pa.array(ids, pa.int64()), "sum": pa.array(sums, pa.int64())})
 
 
 _ROW = "core long, whole long, id long, sum long, start long, windows long, anchor long"
@@ -88,7 +137,7 @@ def _by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = np.frombuffer(doc["text"], np.uint8)
             for begin in range(0, len(text) - LENGTH + 1, PART):
                 core, full = names(text[begin : begin + PART + LENGTH - 1])
-                anchor = _anchors(core, len(full))
+                anchor = _anchors(core)
                 first = np.flatnonzero(np.diff(anchor, prepend=-1))
                 last = np.append(first[1:], len(anchor)) - 1
                 anchor = anchor[first]
@@ -145,12 +194,20 @@ def _compare(groups: DataFrame) -> DataFrame:
     return found.where("repeated or open").select("id", "sum", "start", "windows", "anchor", "repeated", "open")
 
 
+def _shared_marks(texts: DataFrame) -> DataFrame:
+    """How many marks each text has in common with others; texts without any are left out."""
+    marks = materialize(texts.mapInArrow(_marks, "mark long, id long, sum long"), "passage_marks")
+    common = marks.groupBy("mark").agg(F.count("*").alias("texts")).where("texts > 1")
+    return marks.join(common, "mark").groupBy("id", "sum").agg(F.count_distinct("mark").alias("n_shared"))
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Cut every byte covered by a string of 400 bytes that also starts anywhere else in the table.
 
     One row per input row: the id, n_bytes, n_removed, n_spans (unbroken runs
-    of removed bytes) and `kept`, the remaining bytes, which may end inside a
-    character. Strings never cross documents, may overlap, and are judged on
+    of removed bytes), `kept`, the remaining bytes, which may end inside a
+    character, and n_shared, the marks in common with other rows: over 0 if any
+    50 words in a row also stand in another text, 0 if no 32 do. Strings never cross documents, may overlap, and are judged on
     the input. A null text is empty; rows that repeat an id are documents of
     their own, so their texts repeat each other; other columns are left out.
     """
@@ -163,8 +220,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         cut = _with_texts(texts, wanted).mapInArrow(_in_blocks(size), _ROW)
         found = materialize(_compare(materialize(cut, "window_groups")), "repeats")
         repeats.append(found.where("repeated"))
-    spans = repeats[0].unionByName(repeats[1]).unionByName(repeats[2])
-    spans = spans.groupBy("id", "sum").agg(F.collect_set(F.struct("start", "windows")).alias("groups"))
+    spans = repeats[0].unionByName(repeats[1]).unionByName(repeats[2]).select("id", "sum", F.struct("start", "windows").alias("group"))
+    spans = spans.unionByName(_shared_marks(texts), allowMissingColumns=True)
+    spans = spans.groupBy("id", "sum").agg(F.collect_set("group").alias("groups"), F.max("n_shared").alias("n_shared"))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -179,22 +237,22 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                         runs.append([start, end])
                 borders = [0, *(x for run in runs for x in run), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(borders[::2], borders[1::2]))
-                out.append({"id": doc["id"], "n_bytes": len(text), "n_removed": len(text) - len(kept), "n_spans": len(runs), "kept": kept})
+                out.append({"id": doc["id"], "n_bytes": len(text), "n_removed": len(text) - len(kept), "n_spans": len(runs), "kept": kept, "n_shared": doc["n_shared"] or 0})
             yield pa.RecordBatch.from_pylist(out, schema=_RESULT)
 
-    result = _with_texts(texts, spans, "left").mapInArrow(cut_out, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    result = _with_texts(texts, spans, "left").mapInArrow(cut_out, "id long, n_bytes long, n_removed long, n_spans long, kept binary, n_shared long")
     return result.withColumnRenamed("id", id_col)
 
 
-_RESULT = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
+_RESULT = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary()), ("n_shared", pa.int64())])
 
 
 def _with_texts(texts: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
-    groups = groups.select(F.col("id").alias("_id"), F.col("sum").alias("_sum"), "groups")
-    return texts.join(groups, (F.col("sum") == F.col("_sum")) & F.col("id").eqNullSafe(F.col("_id")), how).select("id", "sum", "text", "groups")
+    groups = groups.withColumnsRenamed({"id": "_id", "sum": "_sum"})
+    return texts.join(groups, (F.col("sum") == F.col("_sum")) & F.col("id").eqNullSafe(F.col("_id")), how).drop("_id", "_sum")
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of every document is repeated elsewhere, and a checksum of what is left."""
+    """How much of every document is repeated elsewhere, a checksum of what is left, and whether it shares shorter passages."""
     kept = remove_repeats(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "n_shared")
